@@ -131,16 +131,23 @@ def land_events(
     )
 
 
+def _current(spark: SparkSession, name: str) -> DataFrame:
+    # The stream writes from its own session; drop this session's cached
+    # file listing so rewritten batch partitions are read as they are now.
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def landed_events(spark: SparkSession, target: LandingTarget) -> DataFrame:
     """The landing table without its batch partition column."""
-    return spark.table(target.landed).select(*LANDED_EVENT_COLUMNS)
+    return _current(spark, target.landed).select(*LANDED_EVENT_COLUMNS)
 
 
 def quarantined_messages(spark: SparkSession, target: LandingTarget) -> DataFrame:
     """The quarantined messages."""
-    return spark.table(target.quarantine).select(*QUARANTINE_COLUMNS)
+    return _current(spark, target.quarantine).select(*QUARANTINE_COLUMNS)
 
 
 def batch_row_counts(spark: SparkSession, target: LandingTarget) -> DataFrame:
     """(batch_id, rows) per completed micro-batch."""
-    return spark.table(target.batch_log).select("batch_id", "rows").orderBy("batch_id")
+    return _current(spark, target.batch_log).select("batch_id", "rows").orderBy("batch_id")
