@@ -82,10 +82,12 @@ def _at(as_of: str | datetime) -> Column:
     return F.lit(as_of).cast("timestamp")
 
 
-def generate_customers(spark: SparkSession, n: int, seed: int, as_of: str | datetime) -> DataFrame:
+def generate_customers(
+    spark: SparkSession, n: int, seed: int, as_of: str | datetime, partitions: int | None = None
+) -> DataFrame:
     """Customers with an email, one of eight states and a sign-up in the past year."""
     n_col = F.col("id")
-    return spark.range(n).select(
+    return spark.range(0, n, numPartitions=partitions).select(
         make_id("C_", n_col, seed).alias("customer_id"),
         F.concat(F.lit("user"), draw_int(seed, "email", 1, 99999, n_col).cast("string"), F.lit("@example.com")).alias("email"),
         pick(STATES, seed, "state", n_col).alias("state"),
@@ -93,10 +95,10 @@ def generate_customers(spark: SparkSession, n: int, seed: int, as_of: str | date
     )
 
 
-def generate_products(spark: SparkSession, n: int, seed: int) -> DataFrame:
+def generate_products(spark: SparkSession, n: int, seed: int, partitions: int | None = None) -> DataFrame:
     """Products in five categories, priced 5 to 120 in whole cents."""
     n_col = F.col("id")
-    return spark.range(n).select(
+    return spark.range(0, n, numPartitions=partitions).select(
         make_id("P_", n_col, seed).alias("product_id"),
         pick(CATEGORIES, seed, "category", n_col).alias("category"),
         (draw_int(seed, "price", 500, 12000, n_col) / F.lit(100.0)).alias("price"),
@@ -107,7 +109,7 @@ def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
-def generate_order_items(products: DataFrame, n_orders: int, seed: int) -> DataFrame:
+def generate_order_items(products: DataFrame, n_orders: int, seed: int, partitions: int | None = None) -> DataFrame:
     """One to five lines for each of ``n_orders`` new orders.
 
     Each line draws a catalogue product with replacement (so a product may
@@ -121,7 +123,7 @@ def generate_order_items(products: DataFrame, n_orders: int, seed: int) -> DataF
         raise ValueError("the product catalogue is empty")
     order_no, line_no = F.col("order_no"), F.col("line_no")
     lines = (
-        spark.range(n_orders)
+        spark.range(0, n_orders, numPartitions=partitions)
         .select(F.col("id").alias("order_no"))
         .withColumn("line_no", F.explode(F.sequence(F.lit(1), draw_int(seed, "lines", 1, 5, order_no).cast("int"))))
         .withColumn("product_idx", F.pmod(draw(seed, "product", order_no, line_no), F.lit(n_products)))
