@@ -39,7 +39,7 @@ def white_space_class() -> str:
     return "[" + "".join(parts) + "]"
 
 
-STRIP_PATTERN = f"^{white_space_class()}+|{white_space_class()}+$"
+WHITE_SPACE_CHARS = "".join(chr(c) for lo, hi in WHITE_SPACE_RANGES for c in range(lo, hi + 1))
 
 
 def missing_to_null(c: Column) -> Column:
@@ -48,8 +48,11 @@ def missing_to_null(c: Column) -> Column:
 
 
 def strip_text(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space; NULL stays NULL."""
-    return F.regexp_replace(c, STRIP_PATTERN, "")
+    """Remove leading and trailing Unicode white space; NULL stays NULL.
+
+    A character-set trim, which is much cheaper than a regular expression.
+    """
+    return F.btrim(c, F.lit(WHITE_SPACE_CHARS))
 
 
 def trim_spaces(c: Column) -> Column:

@@ -20,6 +20,7 @@ from tillroll.schemas import RAW_CUSTOMER_COLUMNS, RAW_ORDER_COLUMNS, RAW_ORDER_
 from tillroll.sources.csv import read_csv
 from tillroll.sources.lake import publish_copies, row_counts
 from tillroll.sources.parquet import read_parquet, write_parquet_millis
+from tillroll.session import run_together
 from tillroll.sources.warehouse import create_view, ensure_namespace, replace_table
 
 STAGED_NAMES = ("customers", "orders", "order_items")
@@ -57,10 +58,10 @@ def stage_raw_extracts(
     copy of each staged table is published to the object store.  Returns
     (table_name, rows) per staged table.
     """
-    paths = {}
-    for name in STAGED_NAMES:
-        paths[name] = staged_path(lake_root, name)
-        write_parquet_millis(CLEANERS[name](extracts[name]), paths[name])
+    paths = {name: staged_path(lake_root, name) for name in STAGED_NAMES}
+    run_together({
+        name: (lambda n=name: write_parquet_millis(CLEANERS[n](extracts[n]), paths[n])) for name in STAGED_NAMES
+    })
     if store_root is not None:
         staged = {name: read_parquet(spark, path, STAGED[name]) for name, path in paths.items()}
         publish_copies(staged, store_root)
@@ -83,11 +84,13 @@ def load_raw_tables(spark: SparkSession, lake_root: str, warehouse: Warehouse) -
     name.  Returns (table_name, rows) per raw table.
     """
     ensure_namespace(spark, warehouse.raw, warehouse.root)
-    locations = {}
-    for name in STAGED_NAMES:
+
+    def load(name: str) -> str:
         schema = STAGED[name]
         staged = read_parquet(spark, staged_path(lake_root, name), schema).select(*schema.names)
-        locations[name] = replace_table(staged, f"{warehouse.raw}.{name}", warehouse.root)
+        return replace_table(staged, f"{warehouse.raw}.{name}", warehouse.root)
+
+    locations = run_together({name: (lambda n=name: load(n)) for name in STAGED_NAMES})
     return row_counts(spark, locations)
 
 
@@ -116,12 +119,14 @@ def build_marts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     create_staging_views(spark, warehouse)
     stg = {model: spark.table(f"{warehouse.raw}.{model}") for model in STAGING_MODELS}
     mart = f"{warehouse.mart}."
-    built = {
-        "dim_customers": replace_table(dim_customers(stg["stg_customers"]), mart + "dim_customers", warehouse.root),
-        "fct_orders": replace_table(
+    built = run_together({
+        "dim_customers": lambda: replace_table(
+            dim_customers(stg["stg_customers"]), mart + "dim_customers", warehouse.root
+        ),
+        "fct_orders": lambda: replace_table(
             fct_orders(stg["stg_orders"], stg["stg_order_items"]), mart + "fct_orders", warehouse.root
         ),
-    }
+    })
     tables = {name: spark.read.parquet(location) for name, location in built.items()}
     first = [c for c in MART_CHECKS if c.table in tables]
     counts = _failure_counts(spark, first, tables)

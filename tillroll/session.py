@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -52,3 +54,15 @@ def session_conf(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def run_together(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark jobs concurrently; re-raise the first failure.
+
+    Jobs that share no data (one per table of a step) are submitted together
+    so the scheduler can fill idle executors instead of running the tables
+    one after another.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}

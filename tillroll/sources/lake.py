@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.session import run_together
+
 
 def lake_copy_path(store_root: str, name: str) -> str:
     return f"{store_root.rstrip('/')}/stage/{name}.parquet"
@@ -18,10 +20,8 @@ def publish_copies(tables: dict[str, DataFrame], store_root: str) -> dict[str, s
     For S3-compatible stores configure ``fs.s3a.endpoint`` and
     ``fs.s3a.path.style.access`` on the session; the write is the same.
     """
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = lake_copy_path(store_root, name)
-        df.write.mode("overwrite").parquet(paths[name])
+    paths = {name: lake_copy_path(store_root, name) for name in tables}
+    run_together({name: (lambda n=name: tables[n].write.mode("overwrite").parquet(paths[n])) for name in tables})
     return paths
 
 

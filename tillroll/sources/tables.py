@@ -4,14 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Keys that spread each input table evenly over tasks.
+SPREAD_KEYS = {
+    "shop_customers": ("customer_id",),
+    "shop_orders": ("order_id",),
+    "order_items": ("order_id", "product_id"),
+    "order_event_log": ("topic_partition", "msg_offset"),
+}
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-distribute rows over all cores when a scan yields fewer tasks than cores.
+
+    Small inputs stored as one file with one row group are read by a single
+    task; the per-row parsing that follows would then run on one core.  Large
+    inputs already scan in many tasks, and are returned unchanged, so no
+    shuffle is added at scale.  Hashing on keys keeps task retries
+    deterministic.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read ``<tables_dir>/<name>.parquet``, spread over all cores if it is small."""
+    df = spark.read.parquet(table_path(tables_dir, name))
+    keys = SPREAD_KEYS.get(name)
+    return spread(df, *keys) if keys else df
 
 
 def read_extracts(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:

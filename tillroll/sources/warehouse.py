@@ -10,6 +10,7 @@ version folders are left for a retention job to remove.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillroll.session import new_stamp
 
@@ -19,16 +20,18 @@ def ensure_namespace(spark: SparkSession, namespace: str, root: str) -> None:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{root}/{namespace}.db'")
 
 
-def _same_columns(a, b) -> bool:
-    return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
+def _catalog_columns(spark: SparkSession, name: str) -> list[tuple[str, str]]:
+    return [(c.name, c.dataType) for c in spark.catalog.listColumns(name)]
 
 
-def point_table(spark: SparkSession, name: str, location: str) -> None:
-    """Make the catalog table ``name`` read the Parquet data at ``location``."""
+def point_table(spark: SparkSession, name: str, location: str, schema: StructType) -> None:
+    """Make the catalog table ``name`` read the Parquet data at ``location``.
+
+    Uses catalog metadata only; the data files are not listed or opened.
+    """
     if spark.catalog.tableExists(name):
-        current = spark.table(name).schema
-        fresh = spark.read.parquet(location).schema
-        if _same_columns(current, fresh):
+        fresh = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+        if _catalog_columns(spark, name) == fresh:
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
             spark.catalog.refreshTable(name)
             return
@@ -44,7 +47,7 @@ def replace_table(df: DataFrame, name: str, root: str) -> str:
     namespace, table = name.split(".")
     location = f"{root}/{namespace}/{table}/v-{new_stamp()}"
     df.write.mode("errorifexists").parquet(location)
-    point_table(df.sparkSession, name, location)
+    point_table(df.sparkSession, name, location, df.schema)
     return location
 
 

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.events import conform_events, decode_events
 from tillroll.schemas import LANDED_EVENT_COLUMNS, QUARANTINE_COLUMNS
+from tillroll.sources.tables import spread
 from tillroll.sources.warehouse import ensure_namespace
 
 LANDED_DDL = (
@@ -85,6 +86,7 @@ def bind_checkpoint(spark: SparkSession, checkpoint: str, target: LandingTarget)
 def write_batch(batch: DataFrame, batch_id: int, target: LandingTarget) -> int:
     """Land one micro-batch; returns the number of messages it read."""
     session = batch.sparkSession
+    batch = spread(batch, "topic_partition", "msg_offset")
     conformed = conform_events(decode_events(batch, keep=("msg_value",)), keep=("msg_value",))
     conformed = conformed.persist(StorageLevel.MEMORY_AND_DISK)
     tag = uuid.uuid4().hex
