@@ -39,3 +39,15 @@ def test_daily_mart_is_built_when_orders_are_unique(spark):
     assert spark.catalog.tableExists("clean_mart.fct_revenue_daily")
     views = {t.name for t in spark.catalog.listTables("clean_raw")}
     assert {"stg_customers", "stg_orders", "stg_order_items"} <= views
+
+
+def test_pipeline_generates_and_builds(spark):
+    from tillroll.jobs.pipeline import run_pipeline
+
+    work = run_dir(spark, "test-pipeline")
+    warehouse = batch.Warehouse(f"{work}/warehouse", raw="pipe_raw", mart="pipe_mart")
+    result = {r.check_name: r.status for r in run_pipeline(spark, work, warehouse, 60, 20, 120).collect()}
+    # Generated orders have unique ids, so every check passes and the daily mart is built.
+    assert set(result.values()) == {"pass"}
+    assert spark.table("pipe_mart.fct_orders").count() == 120
+    assert spark.table("pipe_mart.fct_revenue_daily").count() > 0

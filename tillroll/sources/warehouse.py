@@ -54,3 +54,8 @@ def replace_table(df: DataFrame, name: str, root: str) -> str:
 def create_view(spark: SparkSession, name: str, select_sql: str) -> None:
     """(Re)define a persistent view; it always reads current table data."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select_sql}")
+
+
+def warehouse_scan(spark: SparkSession, name: str) -> DataFrame:
+    """Read a schema-qualified warehouse table or view, such as ``mart.fct_orders``."""
+    return spark.table(name)
