@@ -101,3 +101,15 @@ def test_replacing_a_table_keeps_views_and_survives_a_failed_build(spark):
     with pytest.raises(SPARK_ERRORS):
         replace_table(failing, "io_test.numbers", root)
     assert sorted(r.n for r in spark.table("io_test.numbers").collect()) == [10, 11]
+
+
+def test_concurrent_millisecond_writes_restore_the_session(spark):
+    from tillroll.session import run_together
+
+    key = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(key, None)
+    df = spark.createDataFrame([(dt.datetime(2025, 3, 1, 10, 0, 0, 123999),)], "t timestamp")
+    root = run_dir(spark, "test-parquet-concurrent")
+    run_together({str(i): (lambda i=i: write_parquet_millis(df, f"{root}/{i}")) for i in range(6)})
+    assert spark.conf.get(key, None) == before
+    assert spark.read.parquet(f"{root}/3").first().t == dt.datetime(2025, 3, 1, 10, 0, 0, 123000)

@@ -8,7 +8,12 @@ from support import assert_same_rows, data_dir, duck
 from tillroll.plans import cleaning, flow, marts
 from tillroll.plans.sql import REFERENCE_SQL
 
-PLANS = {name: getattr(module, name) for module in (cleaning, marts, flow) for name in REFERENCE_SQL if hasattr(module, name)}
+PLANS = {
+    name: getattr(module, name)
+    for module in (cleaning, marts, flow)
+    for name in REFERENCE_SQL
+    if getattr(getattr(module, name, None), "__module__", None) == module.__name__
+}
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

@@ -6,7 +6,6 @@ import time
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,22 +39,6 @@ def warehouse_dir(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/tillroll/warehouse"
 
 
-@contextmanager
-def session_conf(spark: SparkSession, settings: dict[str, str]):
-    """Apply SQL settings for the duration of a block, then restore them."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_together(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
     """Run independent Spark jobs concurrently; re-raise the first failure.
 

@@ -2,14 +2,46 @@
 
 from __future__ import annotations
 
+import threading
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from tillroll.functions.time import truncate_to_millis
-from tillroll.session import session_conf
 
-_MILLIS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MILLIS"}
+_TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
+_lock = threading.Lock()
+_holders: dict[int, list] = {}
+
+
+@contextmanager
+def millisecond_output(spark: SparkSession):
+    """Store Parquet instants as milliseconds while any writer needs it.
+
+    The writer reads this from the session, so the setting is shared by
+    concurrent writes of one session: the first holder sets it, the last
+    one restores the previous value.
+    """
+    key = id(spark)
+    with _lock:
+        holder = _holders.setdefault(key, [0, None])
+        if holder[0] == 0:
+            holder[1] = spark.conf.get(_TIMESTAMP_TYPE, None)
+            spark.conf.set(_TIMESTAMP_TYPE, "TIMESTAMP_MILLIS")
+        holder[0] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            holder[0] -= 1
+            if holder[0] == 0:
+                if holder[1] is None:
+                    spark.conf.unset(_TIMESTAMP_TYPE)
+                else:
+                    spark.conf.set(_TIMESTAMP_TYPE, holder[1])
+                del _holders[key]
 
 
 def write_parquet_millis(df: DataFrame, path: str) -> None:
@@ -22,7 +54,7 @@ def write_parquet_millis(df: DataFrame, path: str) -> None:
         else F.col(f.name)
         for f in df.schema.fields
     ]
-    with session_conf(df.sparkSession, _MILLIS):
+    with millisecond_output(df.sparkSession):
         df.select(*columns).write.mode("overwrite").parquet(path)
 
 
