@@ -12,6 +12,10 @@ from tillroll.schemas import EVENT_WIRE, LANDED_EVENT_COLUMNS
 # JSON reading: a string where a number is expected is not a number, and the
 # non-standard NaN/Infinity tokens make a value malformed.
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
+# A value that is one JSON object: '{' first and '}' last, white space aside.
+# The JSON reader stops after the first object, so text after it is
+# rejected here.
+_OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
 # Fields that must be present for an event to land, in reporting order.
 REQUIRED_FIELDS = ("event_ts", "order_id", "event_type")
 CONFORMED_COLUMNS = (
@@ -28,7 +32,8 @@ def decode_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     NULL, empty or malformed value gives NULL in all six fields.  Returns
     topic_partition, msg_offset, the ``keep`` columns and the fields.
     """
-    parsed = F.from_json(F.col("msg_value").cast("string"), EVENT_WIRE, _JSON_OPTIONS).alias("v")
+    text = F.col("msg_value").cast("string")
+    parsed = F.when(text.rlike(_OBJECT_SHAPE), F.from_json(text, EVENT_WIRE, _JSON_OPTIONS)).alias("v")
     return messages.select("topic_partition", "msg_offset", *keep, parsed).select(
         "topic_partition", "msg_offset", *keep, *[F.col(f"v.{name}").alias(name) for name in EVENT_WIRE.names]
     )
