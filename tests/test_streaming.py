@@ -184,3 +184,45 @@ def test_encode_publish_decode_round_trip(spark, landed):
     value = json.loads(bytes(got[0].msg_value))
     assert set(value) == {"event_ts", "order_id", "customer_id", "event_type", "amount", "source"}
     assert value["event_ts"].endswith("+00:00") and len(value["event_ts"]) == 32
+
+
+def _landable_rows(spark, tables_dir):
+    log = read_topic(spark, table_path(tables_dir, LOG))
+    conformed = events.conform_events(events.decode_events(log, keep=("broker_ts",)), keep=("broker_ts",))
+    return conformed.where(F.col("violation").isNull()).collect()
+
+
+def test_order_lifecycle_matches_brute_force(spark):
+    from tillroll.plans.events import order_lifecycle
+
+    tables_dir = data_dir("odd")
+    rows = _landable_rows(spark, tables_dir)
+    want = {}
+    for r in rows:
+        entry = want.setdefault(r.order_id, {"PLACED": None, "PAID": None, "SHIPPED": None, "events": 0})
+        entry["events"] += 1
+        if r.event_type in ("PLACED", "PAID", "SHIPPED"):
+            current = entry[r.event_type]
+            entry[r.event_type] = r.event_ts if current is None else min(current, r.event_ts)
+    got = {r.order_id: r for r in order_lifecycle(spark, tables_dir).collect()}
+    assert set(got) == set(want)
+    for order_id, w in want.items():
+        g = got[order_id]
+        assert (g.placed_at, g.paid_at, g.shipped_at, g.events) == (w["PLACED"], w["PAID"], w["SHIPPED"], w["events"])
+        if w["PLACED"] and w["SHIPPED"]:
+            assert abs(g.hours_to_ship - (w["SHIPPED"] - w["PLACED"]).total_seconds() / 3600) < 1e-9
+        else:
+            assert g.hours_to_ship is None
+
+
+def test_late_event_report_matches_brute_force(spark):
+    from tillroll.operators.reports import DELAY_BUCKETS, DELAY_OVER
+    from tillroll.plans.events import late_event_report
+
+    tables_dir = data_dir("odd")
+    want = Counter()
+    for r in _landable_rows(spark, tables_dir):
+        delay = (r.broker_ts - r.event_ts).total_seconds()
+        want[next((label for label, bound in DELAY_BUCKETS if delay < bound), DELAY_OVER)] += 1
+    got = {r.bucket: r.events for r in late_event_report(spark, tables_dir).collect()}
+    assert got == dict(want)

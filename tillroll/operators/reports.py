@@ -6,8 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import MONEY_SUM_TYPE
+from tillroll.functions.text import normalize_text
+from tillroll.functions.time import start_of_utc_day
 from tillroll.operators.marts import FCT_ORDERS_COLUMNS, revenue_orders
 
+# Arrival delay buckets (broker time minus event time): label and upper
+# bound in seconds, in order.
+DELAY_BUCKETS = (
+    ("early", 0),
+    ("under 1 minute", 60),
+    ("1-10 minutes", 600),
+    ("10-60 minutes", 3600),
+    ("1-24 hours", 86400),
+)
+DELAY_OVER = "1 day or more"
+
 
 def orders_with_customers(fct: DataFrame, dim: DataFrame) -> DataFrame:
     """Order facts joined to every matching customer row (inner join)."""
@@ -66,3 +79,79 @@ def event_type_counts(landed: DataFrame) -> DataFrame:
 def event_count(landed: DataFrame) -> DataFrame:
     """The number of landed events (0 for an empty table)."""
     return landed.agg(F.count(F.lit(1)).alias("count"))
+
+
+def order_total_mismatch(fct: DataFrame) -> DataFrame:
+    """Orders whose stated total differs from the sum of their line amounts.
+
+    Orders without priced lines (NULL ``items_total``) are not compared.
+    """
+    return fct.where(
+        F.col("items_total").isNotNull() & (F.col("order_total") != F.col("items_total"))
+    ).select(
+        "order_id", "customer_id", "order_total", "items_total",
+        (F.col("order_total") - F.col("items_total")).alias("difference"),
+    )
+
+
+def category_daily_revenue(fct: DataFrame, stg_order_items: DataFrame) -> DataFrame:
+    """Line revenue, units and lines per UTC day and product category.
+
+    Lines count when their order counts as revenue; an order repeated in the
+    fact counts once, on the day of its earliest revenue row.  Categories are
+    compared stripped and lower-cased.  Orders are reduced to one row each
+    before the join, so the join is many lines to one order.
+    """
+    orders = revenue_orders(fct).groupBy("order_id").agg(F.min("order_ts").alias("order_ts"))
+    lines = stg_order_items.select(
+        "order_id", normalize_text(F.col("category"), "lower").alias("category"), "quantity", "line_amount"
+    )
+    return (
+        lines.join(orders, "order_id")
+        .groupBy(start_of_utc_day(F.col("order_ts")).alias("day"), "category")
+        .agg(
+            F.sum("line_amount").cast(MONEY_SUM_TYPE).alias("revenue"),
+            F.sum("quantity").cast("bigint").alias("units"),
+            F.count(F.lit(1)).alias("lines"),
+        )
+    )
+
+
+def order_lifecycle(landed: DataFrame) -> DataFrame:
+    """Per order id: first PLACED, PAID and SHIPPED instants and the hours between.
+
+    Event types are compared exactly; ``hours_to_ship`` runs from the first
+    PLACED to the first SHIPPED event and may be negative, since events of
+    one order arrive in any order.
+    """
+    def first(kind: str):
+        return F.min(F.when(F.col("event_type") == kind, F.col("event_ts"))).alias(f"{kind.lower()}_at")
+
+    per_order = landed.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        first("PLACED"), first("PAID"), first("SHIPPED"), F.count(F.lit(1)).alias("events")
+    )
+    hours = (F.unix_micros("shipped_at") - F.unix_micros("placed_at")) / F.lit(3_600_000_000.0)
+    return per_order.withColumn("hours_to_ship", hours)
+
+
+def delay_bucket(delay_seconds):
+    """The DELAY_BUCKETS label of an arrival delay in seconds."""
+    expr = None
+    for label, bound in DELAY_BUCKETS:
+        cond = delay_seconds < F.lit(bound)
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr.otherwise(F.lit(DELAY_OVER))
+
+
+def late_event_report(events_with_arrival: DataFrame) -> DataFrame:
+    """Landed events per arrival-delay bucket, with the largest delay in each.
+
+    Takes landed events with their ``broker_ts`` (arrival) next to
+    ``event_ts``.
+    """
+    delay = (F.unix_micros("broker_ts") - F.unix_micros("event_ts")) / F.lit(1_000_000.0)
+    return (
+        events_with_arrival.select(delay.alias("delay_seconds"))
+        .groupBy(delay_bucket(F.col("delay_seconds")).alias("bucket"))
+        .agg(F.count(F.lit(1)).alias("events"), F.max("delay_seconds").alias("max_delay_seconds"))
+    )

@@ -146,3 +146,20 @@ def streaming_event_type_counts(spark: SparkSession, tables_dir: str) -> DataFra
 def streaming_event_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The total count kept by a stateful stream over the log, once it is read."""
     return _streaming_counts(spark, tables_dir, "streaming_event_count", counts.event_count_stream)
+
+
+def _landable(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The log's messages that satisfy the landing contract (the rows that land)."""
+    log = read_table(spark, tables_dir, LOG)
+    decoded = events.decode_events(log, keep=keep)
+    return events.conform_events(decoded, keep=keep).where(F.col("violation").isNull())
+
+
+def order_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First PLACED, PAID and SHIPPED instants per order from the landable events."""
+    return reports.order_lifecycle(_landable(spark, tables_dir))
+
+
+def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landable events per arrival-delay bucket."""
+    return reports.late_event_report(_landable(spark, tables_dir, keep=("broker_ts",)))

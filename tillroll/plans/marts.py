@@ -165,3 +165,15 @@ def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One verdict per mart check."""
     return quality.check_summary(stored_marts(spark, tables_dir))
+
+
+def order_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose stated total differs from the sum of their lines."""
+    return reports.order_total_mismatch(lazy_marts(spark, tables_dir)["fct_orders"])
+
+
+def category_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line revenue and units per UTC day and category."""
+    stg = staged_models(spark, tables_dir)
+    fct = marts.fct_orders(stg["stg_orders"], stg["stg_order_items"])
+    return reports.category_daily_revenue(fct, stg["stg_order_items"])

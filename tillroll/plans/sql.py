@@ -232,6 +232,20 @@ FROM names n LEFT JOIN failing f ON n.check_name = f.check_name
 GROUP BY n.check_name
 """
 
+ORDER_TOTAL_MISMATCH_SQL = f"""
+SELECT order_id, customer_id, order_total, items_total, order_total - items_total AS difference
+FROM ({FCT_ORDERS_SQL}) WHERE items_total IS NOT NULL AND order_total <> items_total
+"""
+
+CATEGORY_DAILY_REVENUE_SQL = f"""
+WITH orders AS (SELECT order_id, min(order_ts) AS order_ts FROM ({REVENUE_ORDERS_SQL}) GROUP BY order_id)
+SELECT date_trunc('day', o.order_ts) AS day, lower({_strip('i.category')}) AS category,
+       CAST(sum(i.line_amount) AS DECIMAL(22,2)) AS revenue, CAST(sum(i.quantity) AS BIGINT) AS units,
+       count(*) AS lines
+FROM ({STG_ORDER_ITEMS_SQL}) i JOIN orders o ON i.order_id = o.order_id
+GROUP BY 1, 2
+"""
+
 STAGED_ROW_COUNTS_SQL = """
 SELECT 'customers' AS table_name, count(*) AS rows FROM shop_customers
 UNION ALL SELECT 'orders', count(*) FROM shop_orders
@@ -265,6 +279,8 @@ REFERENCE_SQL = {
     "check_not_null": CHECK_NOT_NULL_SQL,
     "check_unique": CHECK_UNIQUE_SQL,
     "check_summary": CHECK_SUMMARY_SQL,
+    "order_total_mismatch": ORDER_TOTAL_MISMATCH_SQL,
+    "category_daily_revenue": CATEGORY_DAILY_REVENUE_SQL,
     "stage_raw_extracts": STAGED_ROW_COUNTS_SQL,
     "publish_lake_copy": STAGED_ROW_COUNTS_SQL,
     "load_raw_tables": STAGED_ROW_COUNTS_SQL,
