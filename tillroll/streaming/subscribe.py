@@ -10,6 +10,8 @@ from tillroll.sources.topic import read_topic, topic_stream
 
 
 _POSITIONS = "topic_partition int, from_offset long"
+# Topic files read per micro-batch unless the caller chooses otherwise.
+DEFAULT_FILES_PER_TRIGGER = 1000
 
 
 def _start_positions_path(checkpoint: str) -> str:
@@ -51,11 +53,13 @@ def subscribe_events(
     topic: str,
     starting: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Stream every message of a stored topic from ``starting`` on.
 
     Use the same ``checkpoint`` for the query that consumes the stream.
+    ``max_files_per_trigger`` bounds each micro-batch, so a large backlog is
+    worked off in batches of bounded size rather than in one.
     """
     stream = topic_stream(spark, topic, max_files_per_trigger)
     positions = start_positions(spark, topic, starting, checkpoint)
