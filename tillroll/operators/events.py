@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import cast_money
@@ -12,10 +12,8 @@ from tillroll.schemas import EVENT_WIRE, LANDED_EVENT_COLUMNS
 # JSON reading: a string where a number is expected is not a number, and the
 # non-standard NaN/Infinity tokens make a value malformed.
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
-# A value that is one JSON object: '{' first and '}' last, white space aside.
-# The JSON reader stops after the first object, so text after it is
-# rejected here.
-_OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
+# White space JSON allows around a value.
+_JSON_BLANKS = " \t\n\r"
 # Fields that must be present for an event to land, in reporting order.
 REQUIRED_FIELDS = ("event_ts", "order_id", "event_type")
 CONFORMED_COLUMNS = (
@@ -24,6 +22,16 @@ CONFORMED_COLUMNS = (
 )
 
 
+def _one_object(text: Column) -> Column:
+    """'{' first and '}' last, blanks aside.
+
+    The JSON reader stops after the first object, so a value with other text
+    after its object is rejected here.
+    """
+    trimmed = F.btrim(text, F.lit(_JSON_BLANKS))
+    return F.startswith(trimmed, F.lit("{")) & F.endswith(trimmed, F.lit("}"))
+
+
 def decode_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse each message value (UTF-8 JSON) into the six event fields.
 
@@ -33,13 +41,13 @@ def decode_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     topic_partition, msg_offset, the ``keep`` columns and the fields.
     """
     text = F.col("msg_value").cast("string")
-    parsed = F.when(text.rlike(_OBJECT_SHAPE), F.from_json(text, EVENT_WIRE, _JSON_OPTIONS)).alias("v")
+    parsed = F.when(_one_object(text), F.from_json(text, EVENT_WIRE, _JSON_OPTIONS)).alias("v")
     return messages.select("topic_partition", "msg_offset", *keep, parsed).select(
         "topic_partition", "msg_offset", *keep, *[F.col(f"v.{name}").alias(name) for name in EVENT_WIRE.names]
     )
 
 
-def violation(*required: str) -> F.Column:
+def violation(*required: str) -> Column:
     """The first required field that is NULL, or NULL when all are present."""
     expr = F.lit(None).cast("string")
     for name in reversed(required):
