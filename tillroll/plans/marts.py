@@ -1,9 +1,10 @@
 """Queries over the star schema: staging models, marts, reports, checks.
 
-Staging models and marts that are stored objects (views and tables in the
-``raw`` and ``mart`` namespaces) are built by running the batch flow; the
-reports compose the same operators lazily so Catalyst plans each report
-from the input scans to the result in one piece.
+Staging models are views over raw tables freshly loaded through the lake.
+Marts are written to the ``mart`` namespace from the staging models composed
+over the extracts, and the checks read those stored marts.  Reports compose
+the same operators lazily, so Catalyst plans each report from the input
+scans to the result in one piece.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.jobs.batch import Warehouse, create_staging_views, load_raw_tables, stage_raw_extracts
 from tillroll.operators import marts, quality, reports, staging
 from tillroll.operators.cleaning import clean_customers, clean_order_items, clean_orders
-from tillroll.session import run_dir, warehouse_dir
+from tillroll.session import run_dir, run_together, warehouse_dir
 from tillroll.sources.tables import read_extracts
 from tillroll.sources.warehouse import ensure_namespace, replace_table
 
@@ -72,31 +73,32 @@ def stg_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _staging_view(spark, tables_dir, "stg_order_items")
 
 
-def _build_mart(spark: SparkSession, warehouse: Warehouse, name: str, fct: DataFrame | None = None) -> DataFrame:
-    stg = {m: spark.table(f"{warehouse.raw}.{m}") for m in staging.STAGING_MODELS}
-    if name == "dim_customers":
-        df = marts.dim_customers(stg["stg_customers"])
-    elif name == "fct_orders":
-        df = marts.fct_orders(stg["stg_orders"], stg["stg_order_items"])
-    else:
-        df = marts.fct_revenue_daily(fct)
-    location = replace_table(df, f"{warehouse.mart}.{name}", warehouse.root)
-    return spark.read.parquet(location)
-
-
 def stored_marts(spark: SparkSession, tables_dir: str, names=MART_NAMES) -> dict[str, DataFrame]:
-    """Run the flow up to the marts (the daily mart regardless of checks).
+    """Write the requested marts to the ``mart`` namespace and read them back.
 
-    The daily mart is aggregated from the stored order fact, and each
-    returned DataFrame reads one immutable stored version.
+    The marts are built from the staging models composed over the extracts
+    (the same rows the lake and raw tables would carry); the daily mart is
+    aggregated from the stored order fact, regardless of the data checks.
+    dim_customers and fct_orders are written concurrently.  Each returned
+    DataFrame reads one immutable stored version.
     """
-    warehouse = loaded_warehouse(spark, tables_dir)
+    warehouse = Warehouse(warehouse_dir(spark))
     ensure_namespace(spark, warehouse.mart, warehouse.root)
-    built: dict[str, DataFrame] = {}
-    for name in MART_NAMES:
-        if name == "fct_revenue_daily" and name not in names:
-            continue
-        built[name] = _build_mart(spark, warehouse, name, built.get("fct_orders"))
+    stg = staged_models(spark, tables_dir)
+    wanted = set(names) | ({"fct_orders"} if "fct_revenue_daily" in names else set())
+    builders = {
+        "dim_customers": lambda: marts.dim_customers(stg["stg_customers"]),
+        "fct_orders": lambda: marts.fct_orders(stg["stg_orders"], stg["stg_order_items"]),
+    }
+    locations = run_together({
+        name: (lambda n=name: replace_table(builders[n](), f"{warehouse.mart}.{n}", warehouse.root))
+        for name in builders if name in wanted
+    })
+    built = {name: spark.read.parquet(location) for name, location in locations.items()}
+    if "fct_revenue_daily" in wanted:
+        daily = marts.fct_revenue_daily(built["fct_orders"])
+        location = replace_table(daily, f"{warehouse.mart}.fct_revenue_daily", warehouse.root)
+        built["fct_revenue_daily"] = spark.read.parquet(location)
     return {name: built[name] for name in names}
 
 
