@@ -51,3 +51,16 @@ def test_pipeline_generates_and_builds(spark):
     assert set(result.values()) == {"pass"}
     assert spark.table("pipe_mart.fct_orders").count() == 120
     assert spark.table("pipe_mart.fct_revenue_daily").count() > 0
+
+
+def test_a_failing_gate_keeps_the_previous_daily_mart(spark):
+    work = run_dir(spark, "test-flow-gate")
+    warehouse = batch.Warehouse(f"{work}/warehouse", raw="gate_raw", mart="gate_mart")
+    extracts = read_extracts(spark, data_dir("sf0.001"))
+    unique = dict(extracts, orders=extracts["orders"].dropDuplicates(["order_id"]))
+    batch.run_batch_flow(spark, unique, f"{work}/lake", warehouse).collect()
+    before = normalized(spark.table("gate_mart.fct_revenue_daily").collect())
+    result = {r.check_name: r.status for r in batch.run_batch_flow(spark, extracts, f"{work}/lake", warehouse).collect()}
+    assert result["unique_fct_orders_order_id"] == "fail"
+    assert result["unique_fct_revenue_daily_day"] == "skipped"
+    assert normalized(spark.table("gate_mart.fct_revenue_daily").collect()) == before

@@ -121,3 +121,34 @@ def test_unique_day_rendered_as_text(spark):
     df = spark.createDataFrame([(dt.datetime(2026, 1, 2, 0, 0),)] * 2, "day timestamp")
     rows = quality.check_unique(df, "day", "unique_fct_revenue_daily_day").collect()
     assert [tuple(r) for r in rows] == [("unique_fct_revenue_daily_day", "2026-01-02 00:00:00", 2)]
+
+
+def test_normalization_laws_on_odd_customers(spark):
+    from pyspark.sql import functions as F
+
+    from support import data_dir
+    from tillroll.functions import normalize_text
+    from tillroll.plans.cleaning import normalize_text as normalize_query
+
+    out = normalize_query(spark, data_dir("odd")).cache()
+    twice = out.select(
+        (normalize_text(F.col("email_clean"), "lower") == F.col("email_clean")).alias("clean_idempotent"),
+        (normalize_text(F.col("email_trim"), "lower", "stage") == F.col("email_trim")).alias("trim_idempotent"),
+        (normalize_text(F.col("email_trim"), "lower") == F.col("email_clean")).alias("trim_then_clean"),
+    )
+    assert twice.where(~F.col("clean_idempotent") | ~F.col("trim_idempotent") | ~F.col("trim_then_clean")).count() == 0
+    assert out.count() == spark.read.parquet(f"{data_dir('odd')}/shop_customers.parquet").count()
+
+
+def test_daily_revenue_sums_to_revenue_orders(spark):
+    from pyspark.sql import functions as F
+
+    from support import data_dir
+    from tillroll.plans.marts import lazy_marts
+
+    m = lazy_marts(spark, data_dir("odd"))
+    daily = m["fct_revenue_daily"].agg(F.sum("revenue"), F.sum("orders")).first()
+    orders = marts.revenue_orders(m["fct_orders"]).agg(F.sum("order_total"), F.count(F.lit(1))).first()
+    assert tuple(daily) == tuple(orders)
+    cleaned = clean_orders(spark.read.parquet(f"{data_dir('odd')}/shop_orders.parquet"))
+    assert m["fct_orders"].count() == cleaned.count()
