@@ -5,7 +5,7 @@
     python -m tillroll load     --lake DIR --warehouse DIR
     python -m tillroll build    --warehouse DIR
     python -m tillroll pipeline --root DIR --warehouse DIR [--orders N]
-    python -m tillroll land     --topic PATH --checkpoint DIR --warehouse DIR
+    python -m tillroll land     --topic PATH|NAME --checkpoint DIR --warehouse DIR [--kafka SERVERS]
 
 ``--extracts`` is a folder of Parquet extracts (shop_customers, shop_orders,
 order_items); ``--raw`` a folder of customers.csv, orders.csv and
@@ -28,7 +28,7 @@ from tillroll.streaming.subscribe import subscribe_events
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tillroll")
     parser.add_argument("job", choices=["flow", "stage", "load", "build", "pipeline", "land"])
-    for flag in ("extracts", "raw", "lake", "store", "warehouse", "root", "topic", "checkpoint"):
+    for flag in ("extracts", "raw", "lake", "store", "warehouse", "root", "topic", "checkpoint", "kafka"):
         parser.add_argument(f"--{flag}")
     parser.add_argument("--orders", type=int, default=2_000)
     parser.add_argument("--starting", default="earliest", choices=["earliest", "latest"])
@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         target = landing.LandingTarget()
         landing.create_landing_tables(spark, target, args.warehouse)
-        stream = subscribe_events(spark, args.topic, args.starting, args.checkpoint)
+        stream = subscribe_events(spark, args.topic, args.starting, args.checkpoint, kafka_servers=args.kafka)
         landing.land_events(stream, target, args.checkpoint).awaitTermination()
         result = landing.batch_row_counts(spark, target)
     result.show(100, truncate=False)

@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources.topic import read_topic, topic_stream
+from tillroll.sources.topic import kafka_stream, read_topic, topic_stream
 
 
 _POSITIONS = "topic_partition int, from_offset long"
@@ -54,13 +54,19 @@ def subscribe_events(
     starting: str,
     checkpoint: str,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+    kafka_servers: str | None = None,
 ) -> DataFrame:
-    """Stream every message of a stored topic from ``starting`` on.
+    """Stream every message of a topic from ``starting`` on.
 
-    Use the same ``checkpoint`` for the query that consumes the stream.
-    ``max_files_per_trigger`` bounds each micro-batch, so a large backlog is
-    worked off in batches of bounded size rather than in one.
+    ``topic`` is a stored topic (a Parquet folder or file) or, with
+    ``kafka_servers``, the name of a Kafka topic; Kafka keeps starting
+    positions and resumption itself.  Use the same ``checkpoint`` for the
+    query that consumes the stream.  ``max_files_per_trigger`` bounds each
+    micro-batch of a stored topic, so a large backlog is worked off in
+    batches of bounded size rather than in one.
     """
+    if kafka_servers:
+        return kafka_stream(spark, kafka_servers, topic, starting)
     stream = topic_stream(spark, topic, max_files_per_trigger)
     positions = start_positions(spark, topic, starting, checkpoint)
     if not positions:
