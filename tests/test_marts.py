@@ -152,3 +152,23 @@ def test_daily_revenue_sums_to_revenue_orders(spark):
     assert tuple(daily) == tuple(orders)
     cleaned = clean_orders(spark.read.parquet(f"{data_dir('odd')}/shop_orders.parquet"))
     assert m["fct_orders"].count() == cleaned.count()
+
+
+def test_salted_join_equals_plain_join(spark):
+    from support import data_dir, normalized
+    from tillroll.operators.joins import find_hot_keys, salted_join
+    from tillroll.plans.marts import lazy_marts
+
+    m = lazy_marts(spark, data_dir("odd"))
+    fct, dim = m["fct_orders"].cache(), m["dim_customers"].cache()
+    hot = find_hot_keys(fct, "customer_id", share=0.01, sample=0.5)
+    assert 1 <= len(hot) <= 100
+    plain = reports.orders_with_customers(fct, dim)
+    salted = reports.orders_with_customers(fct, dim, hot)
+    assert normalized(salted.collect()) == normalized(plain.collect())
+    # Made-up rows: a hot key with a repeated dimension row, a NULL key and a cold key.
+    big = spark.createDataFrame([("A", i) for i in range(50)] + [(None, 1), ("B", 2)], "k string, v int")
+    small = spark.createDataFrame([("A", "x"), ("A", "y"), ("B", "z"), (None, "n")], "k string, w string")
+    for how in ("inner", "left"):
+        got = normalized(salted_join(big, small, "k", ["A"], salts=4, how=how).collect())
+        assert got == normalized(big.join(small, "k", how).collect())

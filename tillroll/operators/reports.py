@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numeric import MONEY_SUM_TYPE
 from tillroll.functions.text import normalize_text
 from tillroll.functions.time import start_of_utc_day
+from tillroll.operators.joins import salted_join
 from tillroll.operators.marts import FCT_ORDERS_COLUMNS, revenue_orders
 
 # Arrival delay buckets (broker time minus event time): label and upper
@@ -22,10 +23,14 @@ DELAY_BUCKETS = (
 DELAY_OVER = "1 day or more"
 
 
-def orders_with_customers(fct: DataFrame, dim: DataFrame) -> DataFrame:
-    """Order facts joined to every matching customer row (inner join)."""
+def orders_with_customers(fct: DataFrame, dim: DataFrame, hot_customers: list | None = None) -> DataFrame:
+    """Order facts joined to every matching customer row (inner join).
+
+    Orders of ``hot_customers`` (customers with a large share of all orders)
+    are spread over several tasks by a salted join; the rows are the same.
+    """
     customers = dim.select("customer_id", "email", "state", "created_at")
-    return fct.join(customers, on="customer_id", how="inner").select(
+    return salted_join(fct, customers, "customer_id", hot_customers or []).select(
         *FCT_ORDERS_COLUMNS, "email", "state", "created_at"
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.jobs.batch import Warehouse, create_staging_views, load_raw_tables, stage_raw_extracts
 from tillroll.operators import marts, quality, reports, staging
+from tillroll.operators.joins import find_hot_keys
 from tillroll.operators.cleaning import clean_customers, clean_order_items, clean_orders
 from tillroll.session import run_dir, run_together, warehouse_dir
 from tillroll.sources.tables import read_extracts
@@ -133,9 +134,14 @@ def revenue_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orders_with_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Order facts of known customers with the customer's attributes."""
+    """Order facts of known customers with the customer's attributes.
+
+    Customers holding at least 1% of the orders are found from a sample and
+    their orders are salted across tasks.
+    """
     m = lazy_marts(spark, tables_dir)
-    return reports.orders_with_customers(m["fct_orders"], m["dim_customers"])
+    hot = find_hot_keys(m["fct_orders"], "customer_id")
+    return reports.orders_with_customers(m["fct_orders"], m["dim_customers"], hot)
 
 
 def customer_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
