@@ -48,6 +48,9 @@ def salted_join(
     )
     salted_small = small.withColumn(
         SALT,
-        F.explode(F.when(hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))).cast("long"),
+        F.explode(
+            F.when(hot, F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long")))
+            .otherwise(F.array(F.lit(0).cast("long")))
+        ),
     )
     return salted_big.join(salted_small, on=[key, SALT], how=how).drop(SALT)
