@@ -1,4 +1,4 @@
-"""Order-event messages: decoding, the landing contract, encoding."""
+"""Order-event messages: decoding, the landing rules, encoding."""
 
 from __future__ import annotations
 

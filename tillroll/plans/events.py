@@ -85,7 +85,7 @@ def land_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages kept aside because they break the landing contract."""
+    """Messages kept aside because they break the landing rules."""
     target = land_topic(spark, table_path(tables_dir, LOG), "quarantine_order_events")
     return landing.quarantined_messages(spark, target)
 
@@ -149,7 +149,7 @@ def streaming_event_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _landable(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The log's messages that satisfy the landing contract (the rows that land)."""
+    """The log's messages that satisfy the landing rules (the rows that land)."""
     log = read_table(spark, tables_dir, LOG)
     decoded = events.decode_events(log, keep=keep)
     return events.conform_events(decoded, keep=keep).where(F.col("violation").isNull())

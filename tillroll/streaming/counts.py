@@ -15,7 +15,7 @@ from tillroll.operators.events import conform_events, decode_events
 
 
 def landable_events(messages: DataFrame) -> DataFrame:
-    """Decoded, conformed messages that satisfy the landing contract."""
+    """Decoded, conformed messages that satisfy the landing rules."""
     return conform_events(decode_events(messages)).where(F.col("violation").isNull())
 
 
