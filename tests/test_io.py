@@ -113,3 +113,13 @@ def test_concurrent_millisecond_writes_restore_the_session(spark):
     run_together({str(i): (lambda i=i: write_parquet_millis(df, f"{root}/{i}")) for i in range(6)})
     assert spark.conf.get(key, None) == before
     assert spark.read.parquet(f"{root}/3").first().t == dt.datetime(2025, 3, 1, 10, 0, 0, 123000)
+
+
+def test_spread_only_splits_inputs_with_too_few_tasks(spark):
+    from tillroll.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow, "id").rdd.getNumPartitions() == cores
+    wide = spark.range(0, 100, numPartitions=cores * 2)
+    assert spread(wide, "id") is wide
