@@ -160,3 +160,26 @@ def late_event_report(events_with_arrival: DataFrame) -> DataFrame:
         .groupBy(delay_bucket(F.col("delay_seconds")).alias("bucket"))
         .agg(F.count(F.lit(1)).alias("events"), F.max("delay_seconds").alias("max_delay_seconds"))
     )
+
+
+def customer_order_history(fct: DataFrame) -> DataFrame:
+    """Per known customer id: first and latest UTC order day, orders and revenue.
+
+    Counts every fact row of the customer (repeats included); revenue sums
+    the orders that count as revenue and is 0.00 when none do.  Partial
+    aggregation keeps a customer with many orders to one row per task.
+    """
+    counts_as_revenue = F.col("status") != F.lit("CANCELLED")  # NULL status: not revenue
+    day = start_of_utc_day(F.col("order_ts"))
+    return (
+        fct.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.min(day).alias("first_order_day"),
+            F.max(day).alias("latest_order_day"),
+            F.count(F.lit(1)).alias("orders"),
+            F.coalesce(
+                F.sum(F.when(counts_as_revenue, F.col("order_total"))), F.lit(0).cast(MONEY_SUM_TYPE)
+            ).cast(MONEY_SUM_TYPE).alias("revenue"),
+        )
+    )

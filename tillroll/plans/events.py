@@ -23,7 +23,7 @@ from tillroll.streaming.subscribe import subscribe_events as subscribe
 
 LOG = "order_event_log"
 PUBLISHED_PARTITIONS = 8
-REPLAY_PER_TRIGGER = 2_000
+REPLAY_PER_TRIGGER = 5_000
 
 
 def decode_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def publish_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The log replayed as a stream of at most 2,000 messages per micro-batch."""
+    """The log replayed as a stream of at most 5,000 messages per micro-batch."""
     work = run_dir(spark, "replay_event_log")
     return replay_log(spark, table_path(tables_dir, LOG), REPLAY_PER_TRIGGER, work)
 

@@ -185,3 +185,8 @@ def category_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     stg = staged_models(spark, tables_dir)
     fct = marts.fct_orders(stg["stg_orders"], stg["stg_order_items"])
     return reports.category_daily_revenue(fct, stg["stg_order_items"])
+
+
+def customer_order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and latest order day, order count and revenue per customer id."""
+    return reports.customer_order_history(lazy_marts(spark, tables_dir)["fct_orders"])

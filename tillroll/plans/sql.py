@@ -246,6 +246,13 @@ FROM ({STG_ORDER_ITEMS_SQL}) i JOIN orders o ON i.order_id = o.order_id
 GROUP BY 1, 2
 """
 
+CUSTOMER_ORDER_HISTORY_SQL = f"""
+SELECT customer_id, min(date_trunc('day', order_ts)) AS first_order_day,
+       max(date_trunc('day', order_ts)) AS latest_order_day, count(*) AS orders,
+       CAST(coalesce(sum(CASE WHEN status <> 'CANCELLED' THEN order_total END), 0) AS DECIMAL(22,2)) AS revenue
+FROM ({FCT_ORDERS_SQL}) WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
 STAGED_ROW_COUNTS_SQL = """
 SELECT 'customers' AS table_name, count(*) AS rows FROM shop_customers
 UNION ALL SELECT 'orders', count(*) FROM shop_orders
@@ -281,6 +288,7 @@ REFERENCE_SQL = {
     "check_summary": CHECK_SUMMARY_SQL,
     "order_total_mismatch": ORDER_TOTAL_MISMATCH_SQL,
     "category_daily_revenue": CATEGORY_DAILY_REVENUE_SQL,
+    "customer_order_history": CUSTOMER_ORDER_HISTORY_SQL,
     "stage_raw_extracts": STAGED_ROW_COUNTS_SQL,
     "publish_lake_copy": STAGED_ROW_COUNTS_SQL,
     "load_raw_tables": STAGED_ROW_COUNTS_SQL,
