@@ -17,19 +17,25 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Scans split into at least this many tasks are never reshuffled: moving a
+# large input costs more than the parallel parsing it would buy.
+SPREAD_MAX_SCAN_TASKS = 256
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-distribute rows over all cores when a scan yields fewer tasks than cores.
+    """Hash-distribute a small input over all cores when it scans in too few tasks.
 
     Small inputs stored as one file with one row group are read by a single
-    task; the per-row parsing that follows would then run on one core.  Large
-    inputs already scan in many tasks, and are returned unchanged, so no
-    shuffle is added at scale.  Hashing on keys keeps task retries
-    deterministic.
+    task; the per-row parsing that follows would then run on one core.  Inputs
+    that already scan in as many tasks as there are cores, or in at least
+    SPREAD_MAX_SCAN_TASKS, are returned unchanged, so no shuffle is added at
+    scale.  Hashing on keys keeps task retries deterministic.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    tasks = df.rdd.getNumPartitions()
+    if tasks >= cores or tasks >= SPREAD_MAX_SCAN_TASKS:
         return df
-    return df.repartition(cores, *keys)
+    return df.repartition(min(cores, SPREAD_MAX_SCAN_TASKS), *keys)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
