@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 from collections.abc import Callable
@@ -20,7 +21,12 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a folder that all executors share")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a folder that all executors share")
+        # A local session runs on one machine, so a private folder is shared
+        # by every task; it also becomes the session's checkpoint folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
