@@ -132,7 +132,7 @@ def replay_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _streaming_counts(spark: SparkSession, tables_dir: str, label: str, build) -> DataFrame:
     work = run_dir(spark, label)
     checkpoint = f"{work}/checkpoint"
-    stream = subscribe(spark, table_path(tables_dir, LOG), "earliest", checkpoint)
+    stream = subscribe(counts.counting_session(spark), table_path(tables_dir, LOG), "earliest", checkpoint)
     query = counts.start_counts(build(stream), f"{work}/snapshots", checkpoint)
     query.awaitTermination()
     return counts.latest_snapshot(spark, f"{work}/snapshots")

@@ -14,6 +14,22 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.operators.events import conform_events, decode_events
 
 
+# State partitions of the counting streams: the state is one row per key
+# (event type), and rows are combined per task before they reach the state.
+COUNT_STATE_PARTITIONS = 8
+
+
+def counting_session(spark: SparkSession, state_partitions: int = COUNT_STATE_PARTITIONS) -> SparkSession:
+    """A session sharing ``spark``'s context with few state partitions.
+
+    A streaming aggregation fixes its number of state partitions from its
+    session when it first starts; counts with a handful of keys need few.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return session
+
+
 def landable_events(messages: DataFrame) -> DataFrame:
     """Decoded, conformed messages that satisfy the landing rules."""
     return conform_events(decode_events(messages)).where(F.col("violation").isNull())
