@@ -46,6 +46,8 @@ def test_decode_and_conform_odd_messages(spark):
         None,
         "[1, 2]",
         json.dumps(VALID) + " trailing",
+        json.dumps(VALID) + json.dumps(VALID),
+        json.dumps(VALID) + ", " + json.dumps(VALID),
     ]
     decoded = events.decode_events(message_frame(spark, values)).orderBy("msg_offset").collect()
     assert decoded[0].amount == 12.5 and decoded[0].event_ts == VALID["event_ts"]
@@ -57,7 +59,8 @@ def test_decode_and_conform_odd_messages(spark):
         assert all(row[f] is None for f in ("event_ts", "order_id", "customer_id", "event_type", "amount", "source"))
     conformed = events.conform_events(events.decode_events(message_frame(spark, values))).orderBy("msg_offset").collect()
     assert [r.violation for r in conformed] == [
-        None, None, None, "order_id", "event_ts", None, "event_ts", "event_ts", "event_ts", "event_ts", "event_ts"
+        None, None, None, "order_id", "event_ts", None, "event_ts", "event_ts", "event_ts", "event_ts", "event_ts",
+        "event_ts", "event_ts",
     ]
     assert conformed[0].amount == Decimal("12.50")
     assert conformed[0].event_ts == dt.datetime(2026, 1, 1, 10, 0, 0, 123456)

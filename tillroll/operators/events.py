@@ -23,13 +23,15 @@ CONFORMED_COLUMNS = (
 
 
 def _one_object(text: Column) -> Column:
-    """'{' first and '}' last, blanks aside.
+    """True when the text is exactly one JSON object, blanks aside.
 
-    The JSON reader stops after the first object, so a value with other text
-    after its object is rejected here.
+    The JSON reader stops after the first object, so text after it (junk, or
+    a second object) is caught here: wrapped in brackets, the value must form
+    a JSON array of exactly one element, and that element must start with '{'.
     """
     trimmed = F.btrim(text, F.lit(_JSON_BLANKS))
-    return F.startswith(trimmed, F.lit("{")) & F.endswith(trimmed, F.lit("}"))
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.startswith(trimmed, F.lit("{")) & F.endswith(trimmed, F.lit("}")) & single
 
 
 def decode_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
