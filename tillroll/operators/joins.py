@@ -16,18 +16,23 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 
 
-def find_hot_keys(df: DataFrame, key: str, share: float = 0.01, sample: float = 0.01, seed: int = 7) -> list:
+def find_hot_keys(
+    df: DataFrame, key: str, share: float = 0.01, sample: float = 0.01, seed: int = 7, min_sampled: int = 10
+) -> list:
     """Keys holding at least ``share`` of the rows, estimated from a sample.
 
     At most ``1 / share`` keys can qualify, so the list is small whatever
-    the size of ``df``.  Only the key column is read.
+    the size of ``df``.  A key also needs ``min_sampled`` sampled rows, so a
+    small input, whose sample is tiny, salts nothing.  Only the key column is
+    read.
     """
     sampled = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample, seed=seed)
     counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n")).first()[0] or 0
     if total == 0:
         return []
-    return [r[key] for r in counts.where(F.col("n") >= F.lit(share * total)).collect()]
+    threshold = max(share * total, min_sampled)
+    return [r[key] for r in counts.where(F.col("n") >= F.lit(threshold)).collect()]
 
 
 def salted_join(
