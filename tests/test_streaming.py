@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 from collections import Counter
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -229,3 +230,64 @@ def test_late_event_report_matches_brute_force(spark):
         want[next((label for label, bound in DELAY_BUCKETS if delay < bound), DELAY_OVER)] += 1
     got = {r.bucket: r.events for r in late_event_report(spark, tables_dir).collect()}
     assert got == dict(want)
+
+
+_ISO = re.compile(
+    r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?)?(Z|[+-]\d{2}:\d{2})?$", re.ASCII
+)
+
+
+def _py_instant(text):
+    if text is None:
+        return None
+    m = _ISO.match(text.strip())
+    if not m:
+        return None
+    y, mo, d, h, mi, s, frac, zone = m.groups()
+    try:
+        local = dt.datetime(int(y), int(mo), int(d), int(h or 0), int(mi or 0), int(s or 0), int((frac or "")[:6].ljust(6, "0")))
+    except ValueError:
+        return None
+    if zone in (None, "Z"):
+        return local
+    hours, minutes = int(zone[1:3]), int(zone[4:6])
+    if hours > 23 or minutes > 59:
+        return None
+    sign = -1 if zone[0] == "-" else 1
+    return local - sign * dt.timedelta(hours=hours, minutes=minutes)
+
+
+def _reject_constant(name):
+    raise ValueError(f"not JSON: {name}")
+
+
+def _py_conform(value):
+    """The landing rules for one message value, written in plain Python."""
+    fields = dict.fromkeys(("event_ts", "order_id", "customer_id", "event_type", "amount", "source"))
+    try:
+        obj = json.loads(bytes(value).decode("utf-8"), parse_constant=_reject_constant)
+    except (TypeError, ValueError, UnicodeDecodeError):
+        obj = None
+    if isinstance(obj, dict):
+        for name in ("event_ts", "order_id", "customer_id", "event_type", "source"):
+            fields[name] = obj.get(name) if isinstance(obj.get(name), str) else None
+        amount = obj.get("amount")
+        fields["amount"] = float(amount) if isinstance(amount, (int, float)) and not isinstance(amount, bool) else None
+    ts = _py_instant(fields["event_ts"])
+    cents = None if fields["amount"] is None else Decimal(repr(fields["amount"])).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    violation = next((n for n, v in (("event_ts", ts), ("order_id", fields["order_id"]), ("event_type", fields["event_type"])) if v is None), None)
+    return (ts, fields["order_id"], fields["event_type"], cents, fields["customer_id"], fields["source"], violation)
+
+
+def test_conform_matches_plain_python_on_the_odd_log(spark):
+    log = read_topic(spark, table_path(data_dir("odd"), LOG))
+    messages = {(r.topic_partition, r.msg_offset): r.msg_value for r in log.collect()}
+    got = events.conform_events(events.decode_events(log)).collect()
+    assert len(got) == len(messages)
+    mismatches = []
+    for r in got:
+        want = _py_conform(messages[(r.topic_partition, r.msg_offset)])
+        have = (r.event_ts, r.order_id, r.event_type, r.amount, r.customer_id, r.source, r.violation)
+        if have != want:
+            mismatches.append((r.topic_partition, r.msg_offset, have, want))
+    assert not mismatches, mismatches[:3]
