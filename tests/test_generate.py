@@ -78,3 +78,21 @@ def test_shop_data_files(spark):
     assert counts["customers.csv"] == 50 and counts["orders.csv"] == 100
     assert counts["order_items.csv"] >= 100
     assert 100 <= counts["order_events.jsonl"] <= 300
+
+
+def test_number_within_is_dense_and_ordered_even_for_a_hot_group(spark):
+    from tillroll.operators.numbering import number_within
+
+    # Made-up rows: one group holds most rows, one is small, one key is NULL.
+    rows = [("hot", i) for i in range(3000)] + [("cold", i) for i in range(7)] + [(None, i) for i in range(5)]
+    df = spark.createDataFrame(rows, "g string, v int").repartition(6)
+    got = number_within(df, "g", ["v"], "n").collect()
+    by_group = {}
+    for r in got:
+        by_group.setdefault(r.g, []).append((r.v, r.n))
+    for pairs in by_group.values():
+        pairs.sort()
+        assert [n for _, n in pairs] == list(range(len(pairs)))
+    assert len(got) == len(rows)
+    whole = number_within(df, None, ["g", "v"], "n").collect()
+    assert sorted(r.n for r in whole) == list(range(len(rows)))

@@ -291,3 +291,20 @@ def test_conform_matches_plain_python_on_the_odd_log(spark):
         if have != want:
             mismatches.append((r.topic_partition, r.msg_offset, have, want))
     assert not mismatches, mismatches[:3]
+
+
+def test_published_offsets_are_gap_free_per_partition(spark):
+    topic = f"{run_dir(spark, 'test-offsets')}/topic"
+    # Made-up messages published in two rounds.
+    first = spark.createDataFrame([(f"O_{i % 37}".encode(), f"v{i}".encode()) for i in range(500)], "msg_key binary, msg_value binary")
+    publish_messages(first, topic, 4)
+    publish_messages(first.limit(120), topic, 4)
+    rows = read_topic(spark, topic).collect()
+    per_partition = {}
+    for r in rows:
+        per_partition.setdefault(r.topic_partition, []).append(r.msg_offset)
+    for offsets in per_partition.values():
+        assert sorted(offsets) == list(range(len(offsets)))
+    out = replay_log(spark, topic, 50, run_dir(spark, "test-replay-published")).collect()
+    sizes = Counter(r.batch_id for r in out)
+    assert len(out) == 620 and max(sizes.values()) <= 50 and len(sizes) <= 620 // 50 + 4

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import MONEY_TYPE, line_amount
 from tillroll.functions.time import shift_timestamp
+from tillroll.operators.numbering import number_within
 
 # Values the generated rows draw from.
 STATES = ("IL", "TX", "CA", "NY", "FL", "WA", "MA", "OH")
@@ -56,26 +57,8 @@ def make_id(prefix: str, n: Column, seed: int) -> Column:
 
 
 def dense_index(df: DataFrame, key: str, name: str = "idx") -> DataFrame:
-    """Number the rows 0..n-1 in ``key`` order, without a single-task sort.
-
-    The rows are range-partitioned and sorted, checkpointed so that the
-    partitioning is fixed, and each row's index is its partition's starting
-    offset (a prefix sum over per-partition counts, one row per partition)
-    plus its position within the partition.  ``key`` must be unique.
-    """
-    ordered = df.repartitionByRange(key).sortWithinPartitions(key).checkpoint(eager=True)
-    placed = ordered.withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
-    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    starts = sizes.select(
-        "_part",
-        (F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_start"),
-    ).fillna({"_start": 0})
-    position = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
-    return (
-        placed.join(F.broadcast(starts), "_part")
-        .withColumn(name, F.col("_start") + position)
-        .drop("_part", "_mono", "_start")
-    )
+    """Number the rows 0..n-1 in ``key`` order (``key`` unique), fully distributed."""
+    return number_within(df, None, [key], name)
 
 
 def _at(as_of: str | datetime) -> Column:
