@@ -64,3 +64,26 @@ def test_a_failing_gate_keeps_the_previous_daily_mart(spark):
     assert result["unique_fct_orders_order_id"] == "fail"
     assert result["unique_fct_revenue_daily_day"] == "skipped"
     assert normalized(spark.table("gate_mart.fct_revenue_daily").collect()) == before
+
+
+def test_reports_read_the_stored_warehouse(spark):
+    from tillroll.jobs.reports import warehouse_reports
+    from tillroll.operators import cleaning, marts, reports, staging
+
+    work = run_dir(spark, "test-reports")
+    warehouse = batch.Warehouse(f"{work}/warehouse", raw="rep_raw", mart="rep_mart")
+    extracts = read_extracts(spark, data_dir("sf0.001"))
+    orders = extracts["orders"]
+    once = orders.groupBy("order_id").count().where("count = 1").select("order_id")
+    extracts["orders"] = orders.join(once, "order_id", "left_semi")
+    batch.run_batch_flow(spark, extracts, f"{work}/lake", warehouse).collect()
+    got = warehouse_reports(spark, warehouse)
+    assert set(got) == {"top_customers", "recent_daily_revenue"}
+    fct = marts.fct_orders(
+        staging.stg_orders(cleaning.clean_orders(extracts["orders"])),
+        staging.stg_order_items(cleaning.clean_order_items(extracts["order_items"])),
+    )
+    dim = marts.dim_customers(staging.stg_customers(cleaning.clean_customers(extracts["customers"])))
+    want = reports.top_customers(reports.customer_revenue(fct, dim))
+    assert [tuple(r) for r in got["top_customers"].collect()] == [tuple(r) for r in want.collect()]
+    assert len(got["recent_daily_revenue"].collect()) == 14

@@ -6,6 +6,7 @@
     python -m tillroll build    --warehouse DIR
     python -m tillroll pipeline --root DIR --warehouse DIR [--orders N]
     python -m tillroll land     --topic PATH|NAME --checkpoint DIR --warehouse DIR [--kafka SERVERS]
+    python -m tillroll report   --warehouse DIR
 
 ``--extracts`` is a folder of Parquet extracts (shop_customers, shop_orders,
 order_items); ``--raw`` a folder of customers.csv, orders.csv and
@@ -20,6 +21,7 @@ from pyspark.sql import SparkSession
 
 from tillroll.jobs import batch
 from tillroll.jobs.pipeline import run_pipeline
+from tillroll.jobs.reports import warehouse_reports
 from tillroll.sources.tables import read_extracts
 from tillroll.streaming import landing
 from tillroll.streaming.subscribe import subscribe_events
@@ -27,7 +29,7 @@ from tillroll.streaming.subscribe import subscribe_events
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tillroll")
-    parser.add_argument("job", choices=["flow", "stage", "load", "build", "pipeline", "land"])
+    parser.add_argument("job", choices=["flow", "stage", "load", "build", "pipeline", "land", "report"])
     for flag in ("extracts", "raw", "lake", "store", "warehouse", "root", "topic", "checkpoint", "kafka"):
         parser.add_argument(f"--{flag}")
     parser.add_argument("--orders", type=int, default=2_000)
@@ -45,6 +47,11 @@ def main(argv: list[str] | None = None) -> None:
         result = batch.build_marts(spark, warehouse)
     elif args.job == "pipeline":
         result = run_pipeline(spark, args.root, warehouse, n_orders=args.orders)
+    elif args.job == "report":
+        for name, report in warehouse_reports(spark, warehouse, landing.LandingTarget()).items():
+            print(name)
+            report.show(100, truncate=False)
+        return
     else:
         target = landing.LandingTarget()
         landing.create_landing_tables(spark, target, args.warehouse)
