@@ -130,11 +130,21 @@ def replay_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _streaming_counts(spark: SparkSession, tables_dir: str, label: str, build) -> DataFrame:
+    """Land the log and keep running counts, as two streams over the same topic.
+
+    The landing stream fills the landing tables; the counting stream keeps
+    its counts in checkpointed state and writes a snapshot per micro-batch.
+    Both run at once; the result is the counts once the topic is read.
+    """
     work = run_dir(spark, label)
-    checkpoint = f"{work}/checkpoint"
-    stream = subscribe(counts.counting_session(spark), table_path(tables_dir, LOG), "earliest", checkpoint)
-    query = counts.start_counts(build(stream), f"{work}/snapshots", checkpoint)
-    query.awaitTermination()
+    topic = table_path(tables_dir, LOG)
+    target = landing.LandingTarget()
+    landing.create_landing_tables(spark, target, warehouse_dir(spark), replace=True)
+    lander = landing.land_events(subscribe(spark, topic, "earliest", f"{work}/landing"), target, f"{work}/landing")
+    stream = subscribe(counts.counting_session(spark), topic, "earliest", f"{work}/counts")
+    counter = counts.start_counts(build(stream), f"{work}/snapshots", f"{work}/counts")
+    lander.awaitTermination()
+    counter.awaitTermination()
     return counts.latest_snapshot(spark, f"{work}/snapshots")
 
 
