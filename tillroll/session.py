@@ -8,25 +8,35 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
+def spark_context(spark: SparkSession):
+    """The session's SparkContext, or None where the session has none (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except PySparkException:
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor shares, as named by ``spark.checkpoint.dir``.
 
     Written tables, stream checkpoints and lineage checkpoints all go below
     it, never to a machine-local temporary folder.
     """
-    path = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
+    context = spark_context(spark)
+    path = spark.conf.get(CHECKPOINT_DIR_CONF, None) or (context.getCheckpointDir() if context else None)
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if context is None or not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a folder that all executors share")
         # A local session runs on one machine, so a private folder is shared
         # by every task; it also becomes the session's checkpoint folder.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
-        path = spark.sparkContext.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
+        path = context.getCheckpointDir()
     return path.rstrip("/")
 
 

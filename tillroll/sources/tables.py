@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import spark_context
+
 # Keys that spread each input table evenly over tasks.
 SPREAD_KEYS = {
     "shop_customers": ("customer_id",),
@@ -31,7 +33,10 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     SPREAD_MAX_SCAN_TASKS, are returned unchanged, so no shuffle is added at
     scale.  Hashing on keys keeps task retries deterministic.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    context = spark_context(df.sparkSession)
+    if context is None:
+        return df  # task counts are not visible to a Spark Connect client
+    cores = context.defaultParallelism
     tasks = df.rdd.getNumPartitions()
     if tasks >= cores or tasks >= SPREAD_MAX_SCAN_TASKS:
         return df

@@ -7,6 +7,7 @@ batch id, so the latest snapshot is always the count over everything read.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +26,10 @@ def counting_session(spark: SparkSession, state_partitions: int = COUNT_STATE_PA
     A streaming aggregation fixes its number of state partitions from its
     session when it first starts; counts with a handful of keys need few.
     """
-    session = spark.newSession()
+    try:
+        session = spark.newSession()
+    except PySparkException:
+        return spark  # sessions cannot be forked from a Spark Connect client
     session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     return session
 
