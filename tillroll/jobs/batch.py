@@ -7,14 +7,13 @@ so running the flow twice over the same extracts leaves identical tables.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tillroll.operators.cleaning import clean_customers, clean_order_items, clean_orders
 from tillroll.operators.marts import dim_customers, fct_orders, fct_revenue_daily
-from tillroll.operators.quality import MART_CHECKS, failures
+from tillroll.operators.quality import MART_CHECKS, failure_counts
 from tillroll.operators.staging import STAGING_MODELS, staging_view_sql
 from tillroll.schemas import RAW_CUSTOMER_COLUMNS, RAW_ORDER_COLUMNS, RAW_ORDER_ITEM_COLUMNS, STAGED
 from tillroll.sources.csv import read_csv
@@ -101,9 +100,7 @@ def create_staging_views(spark: SparkSession, warehouse: Warehouse) -> None:
 
 
 def _failure_counts(spark: SparkSession, checks, tables: dict[str, DataFrame]) -> dict[str, int]:
-    parts = [failures(check, tables[check.table]) for check in checks]
-    rows = reduce(DataFrame.unionByName, parts).collect()
-    return {row["check_name"]: row["failures"] for row in rows}
+    return {row["check_name"]: row["failures"] for row in failure_counts(tables, checks).collect()}
 
 
 def build_marts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:

@@ -80,6 +80,25 @@ def failures(check: Check, table: DataFrame) -> DataFrame:
     )
 
 
+def failure_counts(tables: dict[str, DataFrame], checks=MART_CHECKS) -> DataFrame:
+    """(check_name, failures) per check, in the order of ``checks``.
+
+    The not-null checks of one table share a single aggregation (one scan of
+    the table for all its columns); each uniqueness check is one grouped
+    count with map-side combining.
+    """
+    parts = []
+    for table in dict.fromkeys(c.table for c in checks):
+        not_null = [c for c in checks if c.table == table and c.kind == "not_null"]
+        if not_null:
+            wide = tables[table].agg(*[F.count_if(F.col(c.column).isNull()).alias(c.name) for c in not_null])
+            rows = F.array(*[F.struct(F.lit(c.name).alias("check_name"), F.col(c.name).alias("failures")) for c in not_null])
+            parts.append(wide.select(F.explode(rows).alias("r")).select("r.check_name", "r.failures"))
+        parts.extend(failures(c, tables[table]) for c in checks if c.table == table and c.kind == "unique")
+    order = F.array_position(F.array(*[F.lit(c.name) for c in checks]), F.col("check_name"))
+    return reduce(DataFrame.unionByName, parts).orderBy(order)
+
+
 def summarize(counts: DataFrame) -> DataFrame:
     """Add the warn and error verdicts to (check_name, failures)."""
     failing = F.col("failures") != 0
@@ -90,7 +109,7 @@ def summarize(counts: DataFrame) -> DataFrame:
 
 def check_summary(tables: dict[str, DataFrame], checks=MART_CHECKS) -> DataFrame:
     """One verdict row per check over the given tables."""
-    return summarize(reduce(DataFrame.unionByName, [failures(c, tables[c.table]) for c in checks]))
+    return summarize(failure_counts(tables, checks))
 
 
 def all_not_null_rows(tables: dict[str, DataFrame], checks=MART_CHECKS) -> DataFrame:
