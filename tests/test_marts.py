@@ -172,3 +172,16 @@ def test_salted_join_equals_plain_join(spark):
     for how in ("inner", "left"):
         got = normalized(salted_join(big, small, "k", ["A"], salts=4, how=how).collect())
         assert got == normalized(big.join(small, "k", how).collect())
+
+
+def test_salted_join_edges(spark):
+    from support import normalized
+    from tillroll.operators.joins import find_hot_keys, salted_join
+
+    # Made-up rows: "Z" is hot but has no partner row.
+    big = spark.createDataFrame([("Z", i) for i in range(40)] + [("A", 1)], "k string, v int")
+    small = spark.createDataFrame([("A", "x")], "k string, w string")
+    for how in ("inner", "left"):
+        got = normalized(salted_join(big, small, "k", ["Z", "A"], salts=8, how=how).collect())
+        assert got == normalized(big.join(small, "k", how).collect())
+    assert find_hot_keys(spark.createDataFrame([], "k string"), "k") == []
