@@ -63,10 +63,6 @@ def test_order_events_follow_their_orders(spark):
     per_row = orders.count()
     cancelled = orders.where(F.col("status") == "CANCELLED").count()
     assert evts.count() == 3 * per_row - 2 * cancelled
-    joined = evts.where(F.col("event_ts").isNotNull()).select(
-        ((F.unix_micros("event_ts")) % 60_000_000 == 0).alias("whole_minutes")
-    )
-    assert joined.count() > 0
     again = generate.generate_order_events(orders, 7)
     assert normalized(evts.collect()) == normalized(again.collect())
     assert evts.where(F.col("event_type") == "CANCELLED").count() == 0
@@ -96,3 +92,25 @@ def test_number_within_is_dense_and_ordered_even_for_a_hot_group(spark):
     assert len(got) == len(rows)
     whole = number_within(df, None, ["g", "v"], "n").collect()
     assert sorted(r.n for r in whole) == list(range(len(rows)))
+
+
+def test_events_fall_whole_minutes_after_their_order(spark):
+    import datetime as dt
+
+    # Made-up orders with unique ids, one cancelled, one without a time.
+    orders = spark.createDataFrame(
+        [(f"O_{i}", "C_1", dt.datetime(2026, 1, 1, 10, 0, 7, 123456) + dt.timedelta(hours=i), "PAID", 10.0) for i in range(50)]
+        + [("O_X", "C_2", dt.datetime(2026, 1, 2), "CANCELLED", 5.0), ("O_N", "C_3", None, None, 1.0)],
+        "order_id string, customer_id string, order_ts timestamp, status string, order_total double",
+    )
+    evts = generate.generate_order_events(orders, 3)
+    joined = evts.join(orders.select("order_id", "order_ts", "status"), "order_id").collect()
+    per_order = Counter(r.order_id for r in joined)
+    assert per_order["O_X"] == 1 and per_order["O_N"] == 3 and per_order["O_0"] == 3
+    for r in joined:
+        if r.order_ts is None:
+            assert r.event_ts is None
+            continue
+        minutes, rest = divmod((r.event_ts - r.order_ts).total_seconds(), 60)
+        assert rest == 0 and 0 <= minutes <= 240
+    assert {r.event_type for r in joined if r.order_id == "O_X"} == {"PLACED"}
