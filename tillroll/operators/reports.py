@@ -149,16 +149,18 @@ def delay_bucket(delay_seconds):
 
 
 def late_event_report(events_with_arrival: DataFrame) -> DataFrame:
-    """Landed events per arrival-delay bucket, with the largest delay in each.
+    """Landed events per arrival-delay bucket, with the largest delay in each, in bucket order.
 
     Takes landed events with their ``broker_ts`` (arrival) next to
     ``event_ts``.
     """
     delay = (F.unix_micros("broker_ts") - F.unix_micros("event_ts")) / F.lit(1_000_000.0)
+    labels = F.array(*[F.lit(label) for label, _ in DELAY_BUCKETS], F.lit(DELAY_OVER))
     return (
         events_with_arrival.select(delay.alias("delay_seconds"))
         .groupBy(delay_bucket(F.col("delay_seconds")).alias("bucket"))
         .agg(F.count(F.lit(1)).alias("events"), F.max("delay_seconds").alias("max_delay_seconds"))
+        .orderBy(F.array_position(labels, F.col("bucket")))
     )
 
 
