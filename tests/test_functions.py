@@ -178,3 +178,11 @@ def test_iso_text_parses_back_exactly(spark):
     df = spark.range(0, 2000).select(F.timestamp_micros(F.col("id") * 987_654_321_123 + 7).alias("t"))
     back = df.select("t", coerce_timestamp(format_iso_timestamp(F.col("t"))).alias("b"))
     assert back.where(F.col("t") != F.col("b")).count() == 0
+
+
+def test_cast_timestamp_is_a_no_op_on_instants(spark):
+    from tillroll.functions import cast_timestamp
+
+    stamp = dt.datetime(2025, 3, 1, 10, 0, 0, 123456)
+    df = spark.createDataFrame([(stamp,), (None,)], "t timestamp")
+    assert [r[0] for r in df.select(cast_timestamp(F.col("t"))).collect()] == [stamp, None]
