@@ -26,6 +26,8 @@ WINDOW = 13
 BASE = np.uint64(0x9E3779B97F4A7C15)
 # Characters of text whose window hashes make up one bucket, about 30 MB of them.
 BUCKET_CHARS = 1 << 24
+# Buckets at least, so that a small corpus is spread over tasks too.
+MIN_BUCKETS = 64
 # Characters of text that one task compares with each other before anything travels.
 SLICE_CHARS = 1 << 23
 
@@ -156,7 +158,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     """
     size = F.length(F.coalesce("text", F.lit(""))).cast("long")
     chars = docs.agg(F.sum(size)).first()[0] or 0
-    buckets = max(8, math.ceil(chars / BUCKET_CHARS))
+    buckets = max(MIN_BUCKETS, math.ceil(chars / BUCKET_CHARS))
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", size.alias("size"))
     hashes = texts.mapInPandas(
         _deal(window, buckets), "to int, bucket int, hashes binary, sent binary, ids array<long>, sizes array<int>, counts array<int>, marks binary"
