@@ -81,18 +81,28 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, mi
     pairs = pairs.select("doc_id", "item_id", "shift", F.least("n", "item_windows").alias("windows"), (F.least("n", "item_windows") / F.col("item_windows")).alias("share"))
     pairs = pairs.where(F.col("share") >= min_share)
 
-    asked = benchmark.select("item_id", raw_words(F.col("text")).alias("item_words"), template_words(F.col("text")).alias("item_template"))
-    told = docs.select("doc_id", raw_words(F.col("text")).alias("doc_words"), template_words(F.col("text")).alias("doc_template"))
-    placed = pairs.join(told, "doc_id").join(asked, "item_id")
-    slots = F.array_distinct(F.filter(
-        F.transform(F.col("item_words"), lambda word, i: F.struct(
-            word.alias("asked"), F.get("doc_words", i + F.col("shift")).alias("told"),
-            F.get("item_template", i).alias("kind"), F.get("doc_template", i + F.col("shift")).alias("same"),
-        )),
-        lambda s: s["kind"].isin(NUMBER, UNIT, NAME) & (s["kind"] == s["same"]),
-    ))
-    steady = let(slots, lambda ss: F.size(F.array_distinct(F.transform(ss, lambda s: F.struct(s["kind"], s["asked"])))) == F.size(ss))
-    return placed.where(steady).select("doc_id", "item_id", "windows", "share").distinct()
+    # Only the documents that remain are read word by word again.
+    placed = docs.select("doc_id", "text").join(pairs, "doc_id").join(
+        benchmark.select("item_id", F.col("text").alias("item_text")), "item_id"
+    )
+    texts = F.struct(*[
+        f(F.col(text)).alias(name) for name, f, text in (
+            ("asked", raw_words, "item_text"), ("kinds", template_words, "item_text"),
+            ("told", raw_words, "text"), ("same", template_words, "text"),
+        )
+    ])
+
+    def steady(both: Column) -> Column:
+        slots = F.array_distinct(F.filter(
+            F.transform(both["asked"], lambda word, i: F.struct(
+                F.get(both["kinds"], i).alias("kind"), word.alias("asked"), F.get(both["told"], i + F.col("shift")).alias("told"),
+                F.get(both["same"], i + F.col("shift")).alias("same"),
+            )),
+            lambda s: s["kind"].isin(NUMBER, UNIT, NAME) & (s["kind"] == s["same"]),
+        ))
+        return let(slots, lambda ss: F.size(F.array_distinct(F.transform(ss, lambda s: F.struct(s["kind"], s["asked"])))) == F.size(ss))
+
+    return placed.where(let(texts, steady)).select("doc_id", "item_id", "windows", "share").distinct()
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

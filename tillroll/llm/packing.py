@@ -11,6 +11,7 @@ pieces, numbered within their length, in parallel.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Callable
 
 import numpy as np
@@ -22,16 +23,52 @@ from tillroll.operators.numbering import number_within
 
 CAPACITY = 2048
 END_OF_TEXT = 0
-# Words remembered with their ids in one Python worker.
-REMEMBERED = 400_000
+# Words remembered with their ids in one Python worker, some 200 bytes each.
+REMEMBERED = 1_000_000
 
 # White space that a split at single spaces would cut in two.
 _WIDE_GAP = re.compile(r"\s (?:\s|\Z)")
-_encoders: dict[str, Callable[[list[str]], list[bytes]]] = {}
+_encoders: dict[str, Callable[[str], bytes]] = {}
 
 
-def word_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
-    """Encode texts to token ids (little-endian unsigned 32-bit) with a byte-level BPE tokenizer file.
+def _byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies write bytes: printable ones as they are, the others from U+0100 on."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    rest = [b for b in range(256) if b not in plain]
+    return {b: chr(256 + i) for i, b in enumerate(rest)}
+
+
+class _WordIds(dict):
+    """Token ids of words, little-endian unsigned 32-bit, looked up once each.
+
+    Such a tokenizer takes a run of letters, with the space before it, as one
+    unit; anything else goes through its whole encoder.
+    """
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer, self.model, self.letters = tokenizer, tokenizer.model, _byte_letters()
+
+    def encode(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        bare = word[1:] if word[:1] == " " else word
+        if bare.isalpha():
+            tokens = self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
+            found = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+        elif bare[-1:] in (".", ",") and bare[:-1].isalpha():
+            found = self[word[:-1]] + self[word[-1]]
+        else:
+            found = self.encode(word)
+        self[word] = found
+        return found
+
+
+def text_encoder(path: str) -> Callable[[str], bytes]:
+    """Encode a text to token ids with a byte-level BPE tokenizer file.
 
     Such a tokenizer never merges across a space that follows a non-space, so
     a text is cut there and the ids of each word are remembered.
@@ -42,25 +79,13 @@ def word_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
 
     tokenizer = Tokenizer.from_file(path)
     specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    known: dict[str, bytes] = {}
+    known = _WordIds(tokenizer)
 
-    def ids(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(texts: list[str]) -> list[bytes]:
-        out = []
-        for text in texts:
-            if _WIDE_GAP.search(text) or any(s in text for s in specials):
-                out += ids([text])
-                continue
-            first, *rest = text.split(" ")
-            words = [first, *[" " + w for w in rest]]
-            if len(known) > REMEMBERED:
-                known.clear()
-            new = [w for w in dict.fromkeys(words) if w not in known]
-            known.update(zip(new, ids(new)))
-            out.append(b"".join([known[w] for w in words]))
-        return out
+    def encode(text: str) -> bytes:
+        if _WIDE_GAP.search(text) or any(s in text for s in specials):
+            return known.encode(text)
+        first, *rest = text.split(" ")
+        return known[first] + b"".join([known[" " + w] for w in rest])
 
     return _encoders.setdefault(path, encode)
 
@@ -75,9 +100,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY)
 
     @F.pandas_udf("array<struct<piece:int,start:long,length:long,ids:binary>>")
     def cut(texts: pd.Series) -> pd.Series:
-        encode, end, found = word_encoder(tokenizer_path), END_OF_TEXT.to_bytes(4, "little"), []
+        encode, end, found = text_encoder(tokenizer_path), END_OF_TEXT.to_bytes(4, "little"), []
         for text in texts:
-            ids = encode([text or ""])[0] + end
+            ids = encode(text or "") + end
             n = len(ids) // 4
             bounds = [0, *range(n % capacity or capacity, n + 1, capacity)]
             found.append([
