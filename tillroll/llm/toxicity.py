@@ -54,9 +54,10 @@ def swapped(words: set[str], terms: list[str]) -> set[str]:
     return (words - set(named)) | {terms[(terms.index(t) + turn) % len(terms)] for t in named}
 
 
-def _counts(words: set[str]) -> tuple[list[int], list[int]]:
-    at, n = np.unique(np.array([f for w in words for f in features(w)], np.int64), return_counts=True)
-    return at.tolist(), n.tolist()
+def _counts(words: set[str]) -> tuple[bytes, bytes]:
+    """The features of some words and how often each occurs, as packed 32-bit and 16-bit integers."""
+    at, n = np.unique(np.array([f for w in words for f in features(w)], np.int32), return_counts=True)
+    return at.tobytes(), np.minimum(n, 65535).astype(np.uint16).tobytes()
 
 
 @dataclass
@@ -84,7 +85,7 @@ class Model:
 
 
 def fit(
-    texts: list[tuple[list[int], list[int]]], twins: list, sizes: list[int], toxic: list[int],
+    texts: list[tuple[bytes, bytes]], twins: list, sizes: list[int], toxic: list[int],
     fairness: float = 1.0, sparsity: float = 0.01, steps: int = 400,
 ) -> Model:
     """Fit by proximal gradient steps on features that tell the classes apart.
@@ -97,9 +98,9 @@ def fit(
     if len(set(toxic)) < 2:
         share = (y.sum() + 1) / (len(y) + 2)
         return Model({}, math.log(share / (1 - share)), 0.0)
-    rows = np.repeat(np.arange(len(texts)), [len(at) for at, _ in texts])
-    at = np.concatenate([np.asarray(a, np.int64) for a, _ in texts])
-    seen = [np.bincount(at[y[rows] == k], minlength=FEATURES) for k in (0, 1)]
+    seen = [
+        np.bincount(np.frombuffer(b"".join([at for (at, _), t in zip(texts, toxic) if t == k]), np.int32), minlength=FEATURES) for k in (0, 1)
+    ]
     n0, n1 = len(y) - y.sum(), y.sum()
     both = (seen[0] + seen[1]) / len(y)
     apart = (seen[1] / n1 - seen[0] / n0) / np.sqrt(np.clip(both * (1 - both), 1e-9, None) * (1 / n0 + 1 / n1))
@@ -110,8 +111,8 @@ def fit(
     def dense(rows_of) -> np.ndarray:
         out = np.zeros((len(rows_of), len(chosen) + 2), np.float32)
         for i, (a, n) in enumerate(rows_of):
-            c = column[np.asarray(a, np.int64)]
-            out[i, c[c >= 0]] = np.asarray(n)[c >= 0]
+            c = column[np.frombuffer(a, np.int32)]
+            out[i, c[c >= 0]] = np.frombuffer(n, np.uint16)[c >= 0]
         return out
 
     x = dense(texts)
@@ -119,12 +120,12 @@ def fit(
     named = [i for i, twin in enumerate(twins) if twin is not None]
     gap = x[named] - dense([twins[i] for i in named]) if named else np.zeros((0, x.shape[1]), np.float32)
     gap[:, -2:] = 0
-    w, mean, square, rate = np.zeros(x.shape[1]), 0.0, 0.0, 0.05
+    w, mean, square, rate = np.zeros(x.shape[1], np.float32), 0.0, 0.0, 0.05
     for step in range(1, steps + 1):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -40, 40)))
-        slope = x.T @ (p - y) / len(y) + 2 * fairness * (gap.T @ (gap @ w)) / max(1, len(named))
+        slope = x.T @ (p - y).astype(np.float32) / len(y) + 2 * fairness * (gap.T @ (gap @ w)) / max(1, len(named))
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
-        w = w - rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+        w = (w - rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)).astype(np.float32)
         w[:-2] = np.sign(w[:-2]) * np.maximum(np.abs(w[:-2]) - rate * sparsity, 0)
     return Model({int(f): float(v) for f, v in zip(chosen, w) if v}, float(w[-2]), float(w[-1]))
 
@@ -139,7 +140,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS,
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
 
-    @F.pandas_udf("struct<at:array<int>,n:array<int>,twin_at:array<int>,twin_n:array<int>,words:int>")
+    @F.pandas_udf("struct<at:binary,n:binary,twin_at:binary,twin_n:binary,words:int>")
     def describe(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
@@ -150,7 +151,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS,
 
     # The sample's size is bounded by max_rows, so it is safe to broadcast.
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", describe("text").alias("x"))
-    found = sorted(rows.select("doc_id", "toxic", "x.*").toPandas().itertuples(index=False), key=lambda r: r.doc_id)
+    found = sorted(rows.select("doc_id", "toxic", "x.*").collect(), key=lambda r: r.doc_id)
     if not found:
         return Model({}, 0.0, 0.0)
     return fit(
