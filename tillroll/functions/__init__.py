@@ -10,7 +10,6 @@ from tillroll.functions.numeric import (
     coerce_numeric,
     coerce_whole_number,
     line_amount,
-    round_cents,
     round_half_even_cents,
 )
 from tillroll.functions.text import missing_to_null, normalize_text, strip_text, trim_spaces
@@ -37,7 +36,6 @@ __all__ = [
     "line_amount",
     "missing_to_null",
     "normalize_text",
-    "round_cents",
     "round_half_even_cents",
     "shift_timestamp",
     "start_of_utc_day",

@@ -36,11 +36,12 @@ def coerce_numeric(c: Column, default: float | None = None) -> Column:
 def coerce_whole_number(c: Column) -> Column:
     """Text to a bigint when it is a numeral with a whole value ('2.0' -> 2).
 
-    Fractions, junk and values outside the bigint range give NULL.
+    The numeral is read as an exact decimal, so no value is rounded.  Fractions,
+    junk and values outside the bigint range give NULL.
     """
-    value = coerce_numeric(c)
-    whole = (F.pmod(value, F.lit(1.0)) == 0) & (F.abs(value) < F.lit(9.2e18))
-    return F.when(whole, value.cast("bigint"))
+    text = strip_text(missing_to_null(c))
+    value = F.when(text.rlike(NUMERAL_PATTERN), text.try_cast("decimal(38,18)"))
+    return F.when(value == F.floor(value), value.try_cast("bigint"))
 
 
 def cast_money(c: Column) -> Column:
@@ -97,23 +98,6 @@ def round_half_even_cents(x: Column) -> Column:
     )
 
 
-def round_cents(x: Column) -> Column:
-    """``round_half_even_cents`` with a fast path for values that cannot be ties.
-
-    Below 1e9 a double's shortest decimal form and its exact value round to
-    the same cent unless that form ends in a half cent (three decimals, the
-    last a 5).  Only such candidates take the exact path; the rest use
-    ``bround`` on the shortest form.
-    """
-    thousandths = x * F.lit(1000.0)
-    nearest = F.round(thousandths)
-    candidate = (
-        (F.abs(thousandths - nearest) < F.lit(1e-6))
-        & (F.pmod(nearest, F.lit(10.0)) == 5.0)
-    ) | (F.abs(x) >= F.lit(1e9))
-    return F.when(candidate, round_half_even_cents(x)).otherwise(F.bround(x, 2))
-
-
 def line_amount(price: Column, quantity: Column) -> Column:
     """Unit price times quantity, rounded to the cent (exact, ties to even)."""
-    return round_cents(price * quantity.cast("double"))
+    return round_half_even_cents(price * quantity.cast("double"))

@@ -20,7 +20,7 @@ from tillroll.sources.csv import read_csv
 from tillroll.sources.lake import publish_copies, row_counts
 from tillroll.sources.parquet import read_parquet, write_parquet_millis
 from tillroll.session import run_together
-from tillroll.sources.warehouse import create_view, ensure_namespace, replace_table
+from tillroll.sources.warehouse import attach_tables, create_view, ensure_namespace, replace_table
 
 STAGED_NAMES = ("customers", "orders", "order_items")
 CLEANERS = {"customers": clean_customers, "orders": clean_orders, "order_items": clean_order_items}
@@ -57,9 +57,9 @@ def stage_raw_extracts(
     copy of each staged table is published to the object store.  Returns
     (table_name, rows) per staged table.
     """
-    paths = {name: staged_path(lake_root, name) for name in STAGED_NAMES}
+    paths = {name: staged_path(lake_root, name) for name in extracts}
     run_together({
-        name: (lambda n=name: write_parquet_millis(CLEANERS[n](extracts[n]), paths[n])) for name in STAGED_NAMES
+        name: (lambda n=name: write_parquet_millis(CLEANERS[n](extracts[n]), paths[n])) for name in extracts
     })
     if store_root is not None:
         staged = {name: read_parquet(spark, path, STAGED[name]) for name, path in paths.items()}
@@ -76,7 +76,9 @@ def stage_files(spark: SparkSession, raw_dir: str, lake_root: str, store_root: s
     return stage_raw_extracts(spark, extracts, lake_root, store_root)
 
 
-def load_raw_tables(spark: SparkSession, lake_root: str, warehouse: Warehouse) -> DataFrame:
+def load_raw_tables(
+    spark: SparkSession, lake_root: str, warehouse: Warehouse, names: tuple[str, ...] = STAGED_NAMES
+) -> DataFrame:
     """Replace the raw warehouse tables with the staged lake tables.
 
     Staged tables are read with their declared schemas and bound by column
@@ -89,13 +91,13 @@ def load_raw_tables(spark: SparkSession, lake_root: str, warehouse: Warehouse) -
         staged = read_parquet(spark, staged_path(lake_root, name), schema).select(*schema.names)
         return replace_table(staged, f"{warehouse.raw}.{name}", warehouse.root)
 
-    locations = run_together({name: (lambda n=name: load(n)) for name in STAGED_NAMES})
+    locations = run_together({name: (lambda n=name: load(n)) for name in names})
     return row_counts(spark, locations)
 
 
-def create_staging_views(spark: SparkSession, warehouse: Warehouse) -> None:
-    """Define the three staging views over the current raw tables."""
-    for model in STAGING_MODELS:
+def create_staging_views(spark: SparkSession, warehouse: Warehouse, models=tuple(STAGING_MODELS)) -> None:
+    """Define the staging views over the current raw tables."""
+    for model in models:
         create_view(spark, f"{warehouse.raw}.{model}", staging_view_sql(model, warehouse.raw))
 
 
@@ -111,7 +113,7 @@ def build_marts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     version stays in place and its checks are reported as skipped.  Returns
     (check_name, status, failures) per check.
     """
-    ensure_namespace(spark, warehouse.raw, warehouse.root)
+    attach_tables(spark, warehouse.root, *[f"{warehouse.raw}.{name}" for name in STAGED_NAMES])
     ensure_namespace(spark, warehouse.mart, warehouse.root)
     create_staging_views(spark, warehouse)
     stg = {model: spark.table(f"{warehouse.raw}.{model}") for model in STAGING_MODELS}

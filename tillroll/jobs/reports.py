@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.batch import Warehouse
 from tillroll.operators import reports
-from tillroll.streaming.landing import LandingTarget, landed_events
+from tillroll.sources.warehouse import attach_tables, current_version
+from tillroll.streaming.landing import LandingTarget, landed_events, create_landing_tables
 
 
 def warehouse_reports(
@@ -14,6 +15,9 @@ def warehouse_reports(
 ) -> dict[str, DataFrame]:
     """The latest 14 days of revenue, the top 20 customers and, with a landing
     target, landed events per type, all read from the stored tables."""
+    attach_tables(spark, warehouse.root, *[f"{warehouse.mart}.{t}" for t in ("dim_customers", "fct_orders", "fct_revenue_daily")])
+    if landing is not None and current_version(spark, landing.landed, warehouse.root):
+        create_landing_tables(spark, landing, warehouse.root)
     fct = spark.table(f"{warehouse.mart}.fct_orders")
     dim = spark.table(f"{warehouse.mart}.dim_customers")
     out = {"top_customers": reports.top_customers(reports.customer_revenue(fct, dim))}

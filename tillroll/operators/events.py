@@ -5,15 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.json import JSON_OPTIONS, is_json_object
 from tillroll.functions.numeric import cast_money
 from tillroll.functions.time import coerce_timestamp, format_iso_timestamp
 from tillroll.schemas import EVENT_WIRE, LANDED_EVENT_COLUMNS
 
-# JSON reading: a string where a number is expected is not a number, and the
-# non-standard NaN/Infinity tokens make a value malformed.
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
-# White space JSON allows around a value.
-_JSON_BLANKS = " \t\n\r"
 # Fields that must be present for an event to land, in reporting order.
 REQUIRED_FIELDS = ("event_ts", "order_id", "event_type")
 CONFORMED_COLUMNS = (
@@ -22,18 +18,6 @@ CONFORMED_COLUMNS = (
 )
 
 
-def _one_object(text: Column) -> Column:
-    """True when the text is exactly one JSON object, blanks aside.
-
-    The JSON reader stops after the first object, so text after it (junk, or
-    a second object) is caught here: wrapped in brackets, the value must form
-    a JSON array of exactly one element, and that element must start with '{'.
-    """
-    trimmed = F.btrim(text, F.lit(_JSON_BLANKS))
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.startswith(trimmed, F.lit("{")) & F.endswith(trimmed, F.lit("}")) & single
-
-
 def decode_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse each message value (UTF-8 JSON) into the six event fields.
 
@@ -43,7 +27,7 @@ def decode_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     topic_partition, msg_offset, the ``keep`` columns and the fields.
     """
     text = F.col("msg_value").cast("string")
-    parsed = F.when(_one_object(text), F.from_json(text, EVENT_WIRE, _JSON_OPTIONS)).alias("v")
+    parsed = F.when(is_json_object(text), F.from_json(text, EVENT_WIRE, {"mode": "PERMISSIVE", **JSON_OPTIONS})).alias("v")
     return messages.select("topic_partition", "msg_offset", *keep, parsed).select(
         "topic_partition", "msg_offset", *keep, *[F.col(f"v.{name}").alias(name) for name in EVENT_WIRE.names]
     )

@@ -30,8 +30,6 @@ ID_SPACE = 36**8
 # Multiplier of the id bijection n -> (n * A + B) mod 36^8; A is prime and
 # shares no factor with 36.
 ID_MULTIPLIER = 1_000_003
-# Catalogues up to this many rows are broadcast to the line generator.
-BROADCAST_ROWS = 1_000_000
 
 
 def draw(seed: int, field: str, *keys: Column) -> Column:
@@ -88,10 +86,6 @@ def generate_products(spark: SparkSession, n: int, seed: int, partitions: int |
     )
 
 
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
-
-
 def generate_order_items(products: DataFrame, n_orders: int, seed: int, partitions: int | None = None) -> DataFrame:
     """One to five lines for each of ``n_orders`` new orders.
 
@@ -113,7 +107,7 @@ def generate_order_items(products: DataFrame, n_orders: int, seed: int, partitio
         .withColumn("quantity", draw_int(seed, "quantity", 1, 3, order_no, line_no).cast("bigint"))
         .withColumn("order_id", make_id("O_", order_no, seed))
     )
-    return lines.join(_maybe_broadcast(catalogue, n_products), "product_idx").select(
+    return lines.join(catalogue, "product_idx").select(
         "order_id", "product_id", "category",
         F.col("price").alias("unit_price"), "quantity",
         line_amount(F.col("price"), F.col("quantity")).alias("line_amount"),
@@ -154,7 +148,7 @@ def generate_orders(items: DataFrame, customers: DataFrame, seed: int, as_of: st
         ).alias("order_ts"),
         _status(seed, key).alias("status"),
     )
-    return orders.join(_maybe_broadcast(people, n_customers), "customer_idx").select(
+    return orders.join(people, "customer_idx").select(
         "order_id", "customer_id", "order_ts", "status", "order_total"
     )
 
@@ -170,7 +164,7 @@ def generate_order_events(orders: DataFrame, seed: int) -> DataFrame:
         F.col("status").isNull() | (F.col("status") != "CANCELLED") | (F.col("event_type") == "PLACED")
     )
     delay = draw_int(
-        seed, "event", 0, 240, F.col("order_id"), F.col("customer_id"), F.col("order_ts").cast("string"), F.col("event_type")
+        seed, "event", 0, 240, F.col("order_id"), F.col("customer_id"), F.unix_micros("order_ts"), F.col("event_type")
     )
     return kept.select(
         shift_timestamp(F.col("order_ts"), minutes=delay).alias("event_ts"),

@@ -17,35 +17,34 @@ SALT = "_salt"
 
 
 def find_hot_keys(
-    df: DataFrame, key: str, share: float = 0.01, sample: float = 0.01, seed: int = 7, min_sampled: int = 10
+    df: DataFrame, key: str, share: float = 0.01, sample: float = 0.01, seed: int = 7
 ) -> list:
     """Keys holding at least ``share`` of the rows, estimated from a sample.
 
     At most ``1 / share`` keys can qualify, so the list is small whatever
-    the size of ``df``.  A key also needs ``min_sampled`` sampled rows, so a
-    small input, whose sample is tiny, salts nothing.  Only the key column is
-    read.
+    the size of ``df``.  Only the key column is read.
     """
     sampled = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample, seed=seed)
     counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n")).first()[0] or 0
     if total == 0:
         return []
-    threshold = max(share * total, min_sampled)
-    return [r[key] for r in counts.where(F.col("n") >= F.lit(threshold)).collect()]
+    return [r[key] for r in counts.where(F.col("n") >= F.lit(share * total)).collect()]
 
 
 def salted_join(
-    big: DataFrame, small: DataFrame, key: str, hot_keys: list, salts: int = 16, how: str = "inner"
+    big: DataFrame, small: DataFrame, key: str, hot_keys: list, salts: int | None = None, how: str = "inner"
 ) -> DataFrame:
     """Join ``big`` to ``small`` on ``key``, spreading the rows of ``hot_keys``.
 
     Rows of ``big`` with a hot key get a salt from a hash of the whole row
     (stable across task retries); rows of ``small`` with a hot key are
-    copied once per salt.  ``how`` is ``inner`` or ``left`` (``big`` kept).
+    copied once per salt.  By default there are as many salts as shuffle
+    partitions, so a hot key spreads over all tasks however many there are.  ``how`` is ``inner`` or ``left`` (``big`` kept).
     """
     if not hot_keys:
         return big.join(small, on=key, how=how)
+    salts = salts or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = F.col(key).isin(*hot_keys)
     salted_big = big.withColumn(
         SALT,

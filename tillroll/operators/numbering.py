@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import shared_dir
+
 _PART, _MONO, _FIRST, _START = "_nb_part", "_nb_mono", "_nb_first", "_nb_start"
 
 
@@ -24,6 +26,7 @@ def number_within(df: DataFrame, group: str | None, order: list[str], name: str)
     With ``group`` None the whole DataFrame is one group.  Rows equal in
     (group, order) are numbered in an unspecified but fixed order.
     """
+    shared_dir(df.sparkSession)  # where checkpoints go
     keys = ([group] if group else []) + list(order)
     ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys).checkpoint(eager=True)
     placed = ordered.withColumn(_PART, F.spark_partition_id()).withColumn(_MONO, F.monotonically_increasing_id())

@@ -89,13 +89,13 @@ def event_count(landed: DataFrame) -> DataFrame:
 def order_total_mismatch(fct: DataFrame) -> DataFrame:
     """Orders whose stated total differs from the sum of their line amounts.
 
-    Orders without priced lines (NULL ``items_total``) are not compared.
+    An order without priced lines (NULL ``items_total``) counts as one whose
+    lines add up to nothing.
     """
-    return fct.where(
-        F.col("items_total").isNotNull() & (F.col("order_total") != F.col("items_total"))
-    ).select(
+    items = F.coalesce("items_total", F.lit(0))
+    return fct.where(F.col("order_total") != items).select(
         "order_id", "customer_id", "order_total", "items_total",
-        (F.col("order_total") - F.col("items_total")).alias("difference"),
+        (F.col("order_total") - items).cast(MONEY_SUM_TYPE).alias("difference"),
     )
 
 
@@ -104,7 +104,8 @@ def category_daily_revenue(fct: DataFrame, stg_order_items: DataFrame) -> DataFr
 
     Lines count when their order counts as revenue; an order repeated in the
     fact counts once, on the day of its earliest revenue row.  Categories are
-    compared stripped and lower-cased.  Orders are reduced to one row each
+    compared stripped and lower-cased; an order listed both cancelled and not
+    counts.  Orders are reduced to one row each
     before the join, so the join is many lines to one order.
     """
     orders = revenue_orders(fct).groupBy("order_id").agg(F.min("order_ts").alias("order_ts"))
@@ -164,7 +165,7 @@ def late_event_report(events_with_arrival: DataFrame) -> DataFrame:
     )
 
 
-def customer_order_history(fct: DataFrame) -> DataFrame:
+def customer_order_history(fct: DataFrame, customers: DataFrame) -> DataFrame:
     """Per known customer id: first and latest UTC order day, orders and revenue.
 
     Counts every fact row of the customer (repeats included); revenue sums
@@ -184,4 +185,5 @@ def customer_order_history(fct: DataFrame) -> DataFrame:
                 F.sum(F.when(counts_as_revenue, F.col("order_total"))), F.lit(0).cast(MONEY_SUM_TYPE)
             ).cast(MONEY_SUM_TYPE).alias("revenue"),
         )
+        .join(customers.select("customer_id"), "customer_id", "left_semi")
     )

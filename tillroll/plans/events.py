@@ -67,10 +67,10 @@ def subscribe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/messages")
 
 
-def land_topic(spark: SparkSession, topic: str, label: str) -> landing.LandingTarget:
-    """Land a whole topic into fresh landing tables and wait until done."""
+def land_topic(spark: SparkSession, topic: str, label: str, table: str = "order_events") -> landing.LandingTarget:
+    """Land a whole topic into fresh landing tables named after ``table`` and wait until done."""
     work = run_dir(spark, label)
-    target = landing.LandingTarget()
+    target = landing.LandingTarget(table=table)
     landing.create_landing_tables(spark, target, warehouse_dir(spark), replace=True)
     checkpoint = f"{work}/checkpoint"
     query = landing.land_events(subscribe(spark, topic, "earliest", checkpoint), target, checkpoint)
@@ -86,39 +86,35 @@ def land_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages kept aside because they break the landing rules."""
-    target = land_topic(spark, table_path(tables_dir, LOG), "quarantine_order_events")
+    target = land_topic(spark, table_path(tables_dir, LOG), "quarantine_order_events", "quarantine_order_events")
     return landing.quarantined_messages(spark, target)
 
 
 def batch_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages read per micro-batch while landing the log."""
-    target = land_topic(spark, table_path(tables_dir, LOG), "batch_row_counts")
+    target = land_topic(spark, table_path(tables_dir, LOG), "batch_row_counts", "batch_row_counts")
     return landing.batch_row_counts(spark, target)
 
 
 def event_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed events per event type, largest first."""
-    target = land_topic(spark, table_path(tables_dir, LOG), "event_type_counts")
-    return reports.event_type_counts(landing.landed_events(spark, target))
+    return reports.event_type_counts(_landable(spark, tables_dir))
 
 
 def event_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of landed events."""
-    target = land_topic(spark, table_path(tables_dir, LOG), "event_count")
-    return reports.event_count(landing.landed_events(spark, target))
+    return reports.event_count(_landable(spark, tables_dir))
 
 
 def encode_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed events encoded as keyed JSON messages."""
-    target = land_topic(spark, table_path(tables_dir, LOG), "encode_order_events")
-    return events.encode_events(landing.landed_events(spark, target))
+    return events.encode_events(_landable(spark, tables_dir))
 
 
 def publish_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed events published to a new topic, as read back from it."""
-    target = land_topic(spark, table_path(tables_dir, LOG), "publish_order_events")
     topic = f"{run_dir(spark, 'published_topic')}/order_events"
-    messages = events.encode_events(landing.landed_events(spark, target))
+    messages = events.encode_events(_landable(spark, tables_dir))
     publish_messages(messages, topic, PUBLISHED_PARTITIONS)
     return read_topic(spark, topic).select("topic_partition", "msg_offset", "msg_key", "msg_value")
 
@@ -130,21 +126,14 @@ def replay_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _streaming_counts(spark: SparkSession, tables_dir: str, label: str, build) -> DataFrame:
-    """Land the log and keep running counts, as two streams over the same topic.
+    """Keep running counts as a stream over the log; the result is the counts once it is read.
 
-    The landing stream fills the landing tables; the counting stream keeps
-    its counts in checkpointed state and writes a snapshot per micro-batch.
-    Both run at once; the result is the counts once the topic is read.
+    The stream keeps its counts in checkpointed state and writes a snapshot per
+    micro-batch.
     """
     work = run_dir(spark, label)
-    topic = table_path(tables_dir, LOG)
-    target = landing.LandingTarget()
-    landing.create_landing_tables(spark, target, warehouse_dir(spark), replace=True)
-    lander = landing.land_events(subscribe(spark, topic, "earliest", f"{work}/landing"), target, f"{work}/landing")
-    stream = subscribe(counts.counting_session(spark), topic, "earliest", f"{work}/counts")
-    counter = counts.start_counts(build(stream), f"{work}/snapshots", f"{work}/counts")
-    lander.awaitTermination()
-    counter.awaitTermination()
+    stream = subscribe(counts.counting_session(spark), table_path(tables_dir, LOG), "earliest", f"{work}/counts")
+    counts.start_counts(build(stream), f"{work}/snapshots", f"{work}/counts").awaitTermination()
     return counts.latest_snapshot(spark, f"{work}/snapshots")
 
 

@@ -29,11 +29,10 @@ def stage_raw_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_lake_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts of the staged tables as published (twice) to the object store."""
+    """Row counts of the staged tables as published to the object store."""
     lake, store = _roots(spark, "publish_lake_copy")
     batch.stage_raw_extracts(spark, read_extracts(spark, tables_dir), lake).collect()
     staged = {name: read_parquet(spark, batch.staged_path(lake, name), STAGED[name]) for name in batch.STAGED_NAMES}
-    publish_copies(staged, store)
     return row_counts(spark, publish_copies(staged, store))
 
 

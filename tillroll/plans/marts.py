@@ -17,6 +17,7 @@ from tillroll.operators import marts, quality, reports, staging
 from tillroll.operators.joins import find_hot_keys
 from tillroll.operators.cleaning import clean_customers, clean_order_items, clean_orders
 from tillroll.session import run_dir, run_together, warehouse_dir
+from tillroll.sources.parquet import write_parquet
 from tillroll.sources.tables import read_extracts
 from tillroll.sources.warehouse import ensure_namespace, replace_table
 
@@ -44,18 +45,14 @@ def lazy_marts(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def loaded_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """Stage the extracts and load the raw tables; returns the warehouse."""
+def _staging_view(spark: SparkSession, tables_dir: str, model: str) -> DataFrame:
+    """Stage and load the one raw table that a staging view reads, and read the view."""
+    name = model.removeprefix("stg_")
     lake = f"{run_dir(spark, 'lake')}/stage_parquet"
     warehouse = Warehouse(warehouse_dir(spark))
-    stage_raw_extracts(spark, read_extracts(spark, tables_dir), lake).collect()
-    load_raw_tables(spark, lake, warehouse).collect()
-    create_staging_views(spark, warehouse)
-    return warehouse
-
-
-def _staging_view(spark: SparkSession, tables_dir: str, model: str) -> DataFrame:
-    warehouse = loaded_warehouse(spark, tables_dir)
+    stage_raw_extracts(spark, read_extracts(spark, tables_dir, (name,)), lake)
+    load_raw_tables(spark, lake, warehouse, (name,))
+    create_staging_views(spark, warehouse, (model,))
     return spark.table(f"{warehouse.raw}.{model}")
 
 
@@ -74,6 +71,17 @@ def stg_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _staging_view(spark, tables_dir, "stg_order_items")
 
 
+def private_marts(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """All marts for one reader, the order fact stored once in a folder of this run.
+
+    The shared marts stay as they are, so checking them never publishes them.
+    """
+    built, path = lazy_marts(spark, tables_dir), f"{run_dir(spark, 'checked_marts')}/fct_orders"
+    write_parquet(built["fct_orders"], path)
+    fct = spark.read.parquet(path)
+    return built | {"fct_orders": fct, "fct_revenue_daily": marts.fct_revenue_daily(fct)}
+
+
 def stored_marts(spark: SparkSession, tables_dir: str, names=MART_NAMES) -> dict[str, DataFrame]:
     """Write the requested marts to the ``mart`` namespace and read them back.
 
@@ -162,17 +170,17 @@ def recent_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows failing the four not-null checks on the marts."""
-    return quality.all_not_null_rows(stored_marts(spark, tables_dir))
+    return quality.all_not_null_rows(private_marts(spark, tables_dir))
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Values failing the three uniqueness checks on the marts."""
-    return quality.all_unique_rows(stored_marts(spark, tables_dir))
+    return quality.all_unique_rows(private_marts(spark, tables_dir))
 
 
 def check_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One verdict per mart check."""
-    return quality.check_summary(stored_marts(spark, tables_dir))
+    return quality.check_summary(private_marts(spark, tables_dir))
 
 
 def order_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,4 +197,5 @@ def category_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and latest order day, order count and revenue per customer id."""
-    return reports.customer_order_history(lazy_marts(spark, tables_dir)["fct_orders"])
+    m = lazy_marts(spark, tables_dir)
+    return reports.customer_order_history(m["fct_orders"], m["dim_customers"])

@@ -59,8 +59,9 @@ def _number(x: str) -> str:
 
 
 def _whole(x: str) -> str:
-    v = _number(x)
-    return f"(CASE WHEN {v} = floor({v}) AND abs({v}) < 9.2e18 THEN CAST({v} AS BIGINT) END)"
+    s = _strip(_missing(x))
+    v = f"(CASE WHEN regexp_full_match({s}, '{NUMERAL_PATTERN}') THEN try_cast({s} AS DECIMAL(38,18)) END)"
+    return f"(CASE WHEN {v} = floor({v}) THEN try_cast({v} AS BIGINT) END)"
 
 
 def _money(x: str) -> str:
@@ -233,8 +234,8 @@ GROUP BY n.check_name
 """
 
 ORDER_TOTAL_MISMATCH_SQL = f"""
-SELECT order_id, customer_id, order_total, items_total, order_total - items_total AS difference
-FROM ({FCT_ORDERS_SQL}) WHERE items_total IS NOT NULL AND order_total <> items_total
+SELECT order_id, customer_id, order_total, items_total, order_total - coalesce(items_total, 0) AS difference
+FROM ({FCT_ORDERS_SQL}) WHERE order_total <> coalesce(items_total, 0)
 """
 
 CATEGORY_DAILY_REVENUE_SQL = f"""
@@ -250,7 +251,7 @@ CUSTOMER_ORDER_HISTORY_SQL = f"""
 SELECT customer_id, min(date_trunc('day', order_ts)) AS first_order_day,
        max(date_trunc('day', order_ts)) AS latest_order_day, count(*) AS orders,
        CAST(coalesce(sum(CASE WHEN status <> 'CANCELLED' THEN order_total END), 0) AS DECIMAL(22,2)) AS revenue
-FROM ({FCT_ORDERS_SQL}) WHERE customer_id IS NOT NULL GROUP BY customer_id
+FROM ({FCT_ORDERS_SQL}) WHERE customer_id IN (SELECT customer_id FROM shop_customers) GROUP BY customer_id
 """
 
 STAGED_ROW_COUNTS_SQL = """

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.functions.json import JSON_OPTIONS, is_json_object
 from tillroll.schemas import EVENT_WIRE
 
 
@@ -14,5 +16,12 @@ def write_jsonl(df: DataFrame, path: str) -> None:
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: StructType = EVENT_WIRE) -> DataFrame:
-    """Read JSON lines with a fixed schema; a malformed line fails the read."""
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    """Read JSON lines with a fixed schema; a line that is not one JSON object fails the read.
+
+    Empty lines are passed over.
+    """
+    line = F.col("value")
+    parsed = F.when(
+        is_json_object(line), F.from_json(line, schema, {"mode": "FAILFAST", **JSON_OPTIONS})
+    ).otherwise(F.raise_error(F.concat(F.lit("not a JSON object: "), F.substring(line, 1, 200))))
+    return spark.read.text(path).where(F.trim(line) != "").select(parsed.alias("v")).select("v.*")

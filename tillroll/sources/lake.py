@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import run_together
+from tillroll.sources.parquet import write_parquet_millis
 
 
 def lake_copy_path(store_root: str, name: str) -> str:
@@ -21,7 +22,7 @@ def publish_copies(tables: dict[str, DataFrame], store_root: str) -> dict[str, s
     ``fs.s3a.path.style.access`` on the session; the write is the same.
     """
     paths = {name: lake_copy_path(store_root, name) for name in tables}
-    run_together({name: (lambda n=name: tables[n].write.mode("overwrite").parquet(paths[n])) for name in tables})
+    run_together({name: (lambda n=name: write_parquet_millis(tables[n], paths[n])) for name in tables})
     return paths
 
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import threading
-from contextlib import contextmanager
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,36 +11,26 @@ from pyspark.sql.types import StructType, TimestampType
 from tillroll.functions.time import truncate_to_millis
 
 _TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
-_lock = threading.Lock()
-_holders: dict[int, list] = {}
+# Settings of the caller's session that also hold while its rows are written.
+_KEPT_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone", "spark.sql.ansi.enabled")
 
 
-@contextmanager
-def millisecond_output(spark: SparkSession):
-    """Store Parquet instants as milliseconds while any writer needs it.
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", timestamps: str = "TIMESTAMP_MICROS") -> None:
+    """Write Parquet with instants stored as ``timestamps``.
 
-    The writer reads this from the session, so the setting is shared by
-    concurrent writes of one session: the first holder sets it, the last
-    one restores the previous value.
+    The writer takes that type from its session, so the rows are written from a
+    session of their own, and concurrent writes of the caller's keep theirs.
     """
-    key = id(spark)
-    with _lock:
-        holder = _holders.setdefault(key, [0, None])
-        if holder[0] == 0:
-            holder[1] = spark.conf.get(_TIMESTAMP_TYPE, None)
-            spark.conf.set(_TIMESTAMP_TYPE, "TIMESTAMP_MILLIS")
-        holder[0] += 1
+    spark, view = df.sparkSession, f"written_{uuid.uuid4().hex}"
+    writer = spark.newSession()
+    for key in _KEPT_SETTINGS:
+        writer.conf.set(key, spark.conf.get(key))
+    writer.conf.set(_TIMESTAMP_TYPE, timestamps)
+    df.createGlobalTempView(view)
     try:
-        yield
+        writer.table(f"global_temp.{view}").write.mode(mode).parquet(path)
     finally:
-        with _lock:
-            holder[0] -= 1
-            if holder[0] == 0:
-                if holder[1] is None:
-                    spark.conf.unset(_TIMESTAMP_TYPE)
-                else:
-                    spark.conf.set(_TIMESTAMP_TYPE, holder[1])
-                del _holders[key]
+        spark.catalog.dropGlobalTempView(view)
 
 
 def write_parquet_millis(df: DataFrame, path: str) -> None:
@@ -54,8 +43,7 @@ def write_parquet_millis(df: DataFrame, path: str) -> None:
         else F.col(f.name)
         for f in df.schema.fields
     ]
-    with millisecond_output(df.sparkSession):
-        df.select(*columns).write.mode("overwrite").parquet(path)
+    write_parquet(df.select(*columns), path, "overwrite", "TIMESTAMP_MILLIS")
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

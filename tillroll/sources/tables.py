@@ -19,28 +19,18 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-# Scans split into at least this many tasks are never reshuffled: moving a
-# large input costs more than the parallel parsing it would buy.
-SPREAD_MAX_SCAN_TASKS = 256
-
-
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-distribute a small input over all cores when it scans in too few tasks.
+    """Hash-distribute over all cores an input that a single task would scan.
 
-    Small inputs stored as one file with one row group are read by a single
-    task; the per-row parsing that follows would then run on one core.  Inputs
-    that already scan in as many tasks as there are cores, or in at least
-    SPREAD_MAX_SCAN_TASKS, are returned unchanged, so no shuffle is added at
+    Small inputs stored as one file with one row group are read by one task;
+    the per-row parsing that follows would then run on one core.  Inputs that
+    scan in several tasks are returned unchanged, so no shuffle is added at
     scale.  Hashing on keys keeps task retries deterministic.
     """
     context = spark_context(df.sparkSession)
     if context is None:
         return df  # task counts are not visible to a Spark Connect client
-    cores = context.defaultParallelism
-    tasks = df.rdd.getNumPartitions()
-    if tasks >= cores or tasks >= SPREAD_MAX_SCAN_TASKS:
-        return df
-    return df.repartition(min(cores, SPREAD_MAX_SCAN_TASKS), *keys)
+    return df.repartition(context.defaultParallelism, *keys) if df.rdd.getNumPartitions() == 1 else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -50,10 +40,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spread(df, *keys) if keys else df
 
 
-def read_extracts(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The three raw text extracts of the shop, keyed by their staged names."""
-    return {
-        "customers": read_table(spark, tables_dir, "shop_customers"),
-        "orders": read_table(spark, tables_dir, "shop_orders"),
-        "order_items": read_table(spark, tables_dir, "order_items"),
-    }
+EXTRACTS = {"customers": "shop_customers", "orders": "shop_orders", "order_items": "order_items"}
+
+
+def read_extracts(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = tuple(EXTRACTS)) -> dict[str, DataFrame]:
+    """The raw text extracts of the shop, keyed by their staged names."""
+    return {name: read_table(spark, tables_dir, EXTRACTS[name]) for name in names}

@@ -9,10 +9,13 @@ version folders are left for a retention job to remove.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.session import new_stamp
+from tillroll.sources.parquet import write_parquet
 
 
 def ensure_namespace(spark: SparkSession, namespace: str, root: str) -> None:
@@ -39,6 +42,37 @@ def point_table(spark: SparkSession, name: str, location: str, schema: StructTyp
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
 
 
+VERSION = "stamp string, location string"
+
+
+def record_version(spark: SparkSession, name: str, root: str, location: str) -> None:
+    """Note beside the table's data that ``location`` is now its current version."""
+    row = spark.createDataFrame([(new_stamp(), location)], VERSION)
+    row.coalesce(1).write.mode("append").json(f"{root}/{name.replace('.', '/')}/versions")
+
+
+def current_version(spark: SparkSession, name: str, root: str) -> str | None:
+    """Where the newest version of a table lies, or None if none was stored."""
+    try:
+        versions = spark.read.schema(VERSION).json(f"{root}/{name.replace('.', '/')}/versions")
+    except AnalysisException:
+        return None
+    newest = versions.agg(F.max_by("location", "stamp").alias("location")).first()
+    return newest["location"]
+
+
+def attach_tables(spark: SparkSession, root: str, *names: str) -> None:
+    """Point the catalog at the newest stored version of each table.
+
+    The catalog of a session without a shared metastore starts empty; the
+    tables that earlier processes stored under ``root`` become readable again.
+    """
+    for name in names:
+        ensure_namespace(spark, name.split(".")[0], root)
+        if location := current_version(spark, name, root):
+            point_table(spark, name, location, spark.read.parquet(location).schema)
+
+
 def replace_table(df: DataFrame, name: str, root: str) -> str:
     """Write ``df`` as a new version of table ``name`` and swap it in.
 
@@ -46,7 +80,8 @@ def replace_table(df: DataFrame, name: str, root: str) -> str:
     """
     namespace, table = name.split(".")
     location = f"{root}/{namespace}/{table}/v-{new_stamp()}"
-    df.write.mode("errorifexists").parquet(location)
+    write_parquet(df, location)
+    record_version(df.sparkSession, name, root, location)
     point_table(df.sparkSession, name, location, df.schema)
     return location
 

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.operators.events import conform_events, decode_events
 from tillroll.schemas import LANDED_EVENT_COLUMNS, QUARANTINE_COLUMNS
 from tillroll.sources.tables import spread
-from tillroll.sources.warehouse import ensure_namespace
+from tillroll.sources.warehouse import current_version, ensure_namespace, record_version
 
 LANDED_DDL = (
     "event_ts TIMESTAMP, order_id STRING, event_type STRING, amount DECIMAL(12,2), "
@@ -59,16 +59,25 @@ class LandingTarget:
 def create_landing_tables(spark: SparkSession, target: LandingTarget, root: str, replace: bool = False) -> None:
     """Create the three tables under ``root`` (re-created empty with ``replace``).
 
-    Replacing only drops the catalog entries; earlier data folders stay.
+    Tables that an earlier process left under ``root`` are continued.  Replacing
+    only drops the catalog entries; earlier data folders stay.
     """
     ensure_namespace(spark, target.namespace, root)
+    found = []
     for name, ddl in ((target.landed, LANDED_DDL), (target.quarantine, QUARANTINE_DDL), (target.batch_log, BATCH_LOG_DDL)):
         if replace:
             spark.sql(f"DROP TABLE IF EXISTS {name}")
-        location = f"{root}/{name.replace('.', '/')}/{uuid.uuid4().hex}"
+        known = None if replace else current_version(spark, name, root)
+        location = known or f"{root}/{name.replace('.', '/')}/{uuid.uuid4().hex}"
+        if known is None:
+            record_version(spark, name, root, location)
+        elif not spark.catalog.tableExists(name):
+            found.append(name)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet PARTITIONED BY (batch_id) LOCATION '{location}'"
         )
+    for name in found:  # batches that earlier processes landed
+        spark.sql(f"MSCK REPAIR TABLE {name}")
 
 
 def bind_checkpoint(spark: SparkSession, checkpoint: str, target: LandingTarget) -> None:
@@ -85,7 +94,8 @@ def bind_checkpoint(spark: SparkSession, checkpoint: str, target: LandingTarget)
 
 def write_batch(batch: DataFrame, batch_id: int, target: LandingTarget) -> int:
     """Land one micro-batch; returns the number of messages it read."""
-    session = batch.sparkSession
+    session = batch.sparkSession  # of this stream alone
+    session.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     batch = spread(batch, "topic_partition", "msg_offset")
     conformed = conform_events(decode_events(batch, keep=("msg_value",)), keep=("msg_value",))
     conformed = conformed.persist(StorageLevel.MEMORY_AND_DISK)
