@@ -6,11 +6,16 @@
     python -m tillroll build    --warehouse DIR
     python -m tillroll pipeline --root DIR --warehouse DIR [--orders N]
     python -m tillroll land     --topic PATH|NAME --checkpoint DIR --warehouse DIR [--kafka SERVERS]
+                             [--interval "1 minute"]
+    python -m tillroll compact  --warehouse DIR
+    python -m tillroll publish  --file PATH --topic PATH
     python -m tillroll report   --warehouse DIR
 
 ``--extracts`` is a folder of Parquet extracts (shop_customers, shop_orders,
 order_items); ``--raw`` a folder of customers.csv, orders.csv and
-order_items.csv.  Results are printed as rows.
+order_items.csv.  ``land`` stops once it has caught up; with ``--interval`` it
+goes on until it is stopped.  ``publish`` sends a JSON-lines file of order events
+to a stored topic.  Results are printed as rows.
 """
 
 from __future__ import annotations
@@ -21,16 +26,19 @@ from pyspark.sql import SparkSession
 
 from tillroll.jobs import batch
 from tillroll.jobs.pipeline import run_pipeline
+from tillroll.jobs.publish import publish_event_file
 from tillroll.jobs.reports import warehouse_reports
 from tillroll.sources.tables import read_extracts
+from tillroll.sources.topic import read_topic
 from tillroll.streaming import landing
+from tillroll.streaming.compaction import compact_landing, landed_files
 from tillroll.streaming.subscribe import subscribe_events
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tillroll")
-    parser.add_argument("job", choices=["flow", "stage", "load", "build", "pipeline", "land", "report"])
-    for flag in ("extracts", "raw", "lake", "store", "warehouse", "root", "topic", "checkpoint", "kafka"):
+    parser.add_argument("job", choices=["flow", "stage", "load", "build", "pipeline", "land", "compact", "publish", "report"])
+    for flag in ("extracts", "raw", "lake", "store", "warehouse", "root", "topic", "checkpoint", "kafka", "interval", "file"):
         parser.add_argument(f"--{flag}")
     parser.add_argument("--orders", type=int, default=2_000)
     parser.add_argument("--starting", default="earliest", choices=["earliest", "latest"])
@@ -52,11 +60,20 @@ def main(argv: list[str] | None = None) -> None:
             print(name)
             report.show(100, truncate=False)
         return
+    elif args.job == "publish":
+        publish_event_file(spark, args.file, args.topic)
+        result = read_topic(spark, args.topic).groupBy("topic_partition").count()
+    elif args.job == "compact":
+        target = landing.LandingTarget()
+        landing.create_landing_tables(spark, target, args.warehouse)
+        compact_landing(spark, target, args.warehouse)
+        result = landed_files(spark, target)
     else:
         target = landing.LandingTarget()
         landing.create_landing_tables(spark, target, args.warehouse)
         stream = subscribe_events(spark, args.topic, args.starting, args.checkpoint, kafka_servers=args.kafka)
-        landing.land_events(stream, target, args.checkpoint).awaitTermination()
+        trigger = {"processingTime": args.interval} if args.interval else None
+        landing.land_events(stream, target, args.checkpoint, trigger).awaitTermination()
         result = landing.batch_row_counts(spark, target)
     result.show(100, truncate=False)
 

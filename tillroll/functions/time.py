@@ -81,6 +81,24 @@ def start_of_utc_day(c: Column) -> Column:
     return F.timestamp_micros(us - F.pmod(us, F.lit(MICROS_PER_DAY)))
 
 
+def start_of_utc_hour(c: Column) -> Column:
+    """The start of the instant's UTC hour, whatever the session time zone."""
+    us = F.unix_micros(c)
+    return F.timestamp_micros(us - F.pmod(us, F.lit(60 * MICROS_PER_MINUTE)))
+
+
+def utc_month(c: Column) -> Column:
+    """The instant's UTC calendar month, as whole months since January 1970."""
+    day = F.date_from_unix_date((F.unix_micros(start_of_utc_day(c)) / F.lit(MICROS_PER_DAY)).cast("int"))
+    return (F.year(day) - 1970) * 12 + F.month(day) - 1
+
+
+def month_start(months: Column) -> Column:
+    """The instant at which a month counted by ``utc_month`` starts."""
+    first = F.make_date((F.floor(months / 12) + 1970).cast("int"), F.pmod(months, F.lit(12)) + 1, F.lit(1))
+    return F.timestamp_micros(F.unix_date(first).cast("long") * MICROS_PER_DAY)
+
+
 def truncate_timestamp(c: Column, unit: str) -> Column:
     """Truncate to ``"millisecond"`` or to the UTC ``"day"``."""
     return {"millisecond": truncate_to_millis, "day": start_of_utc_day}[unit](c)

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.time import format_iso_timestamp as iso_text
-from tillroll.operators import events, reports
+from tillroll.operators import analysis, events, reports
+from tillroll.operators.cleaning import clean_orders
+from tillroll.operators.staging import stg_orders
 from tillroll.schemas import EVENT_WIRE
 from tillroll.session import run_dir, warehouse_dir
 from tillroll.sources.jsonl import read_jsonl, write_jsonl
-from tillroll.sources.tables import read_table, table_path
+from tillroll.sources.tables import read_extracts, read_table, table_path
 from tillroll.sources.topic import publish_messages, read_topic
 from tillroll.streaming import counts, landing
 from tillroll.streaming.replay import replay_log
@@ -147,6 +149,20 @@ def streaming_event_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _streaming_counts(spark, tables_dir, "streaming_event_count", counts.event_count_stream)
 
 
+def live_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments and revenue per hour, kept by a stateful stream that counts each payment once."""
+    work = run_dir(spark, "live_hourly_revenue")
+    stream = subscribe(counts.payments_session(spark), table_path(tables_dir, LOG), "earliest", f"{work}/counts")
+    counts.start_counts(counts.hourly_revenue_stream(stream), f"{work}/snapshots", f"{work}/counts").awaitTermination()
+    return counts.latest_snapshot(spark, f"{work}/snapshots")
+
+
+def reconcile_orders_with_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that only the extract or only the events know, or whose amounts differ."""
+    orders = stg_orders(clean_orders(read_extracts(spark, tables_dir, ("orders",))["orders"]))
+    return analysis.reconcile_orders_with_events(orders, _landable(spark, tables_dir))
+
+
 def _landable(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """The log's messages that satisfy the landing rules (the rows that land)."""
     log = read_table(spark, tables_dir, LOG)

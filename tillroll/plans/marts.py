@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.jobs.batch import Warehouse, create_staging_views, load_raw_tables, stage_raw_extracts
-from tillroll.operators import marts, quality, reports, staging
+from tillroll.jobs import repair
+from tillroll.operators import analysis, marts, quality, reports, staging
+from tillroll.operators.audit import audit_extracts
 from tillroll.operators.joins import find_hot_keys
 from tillroll.operators.cleaning import clean_customers, clean_order_items, clean_orders
 from tillroll.session import run_dir, run_together, warehouse_dir
 from tillroll.sources.parquet import write_parquet
-from tillroll.sources.tables import read_extracts
+from tillroll.sources.tables import read_extracts, read_table
 from tillroll.sources.warehouse import ensure_namespace, replace_table
 
 MART_NAMES = ("dim_customers", "fct_orders", "fct_revenue_daily")
@@ -199,3 +201,25 @@ def customer_order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and latest order day, order count and revenue per customer id."""
     m = lazy_marts(spark, tables_dir)
     return reports.customer_order_history(m["fct_orders"], m["dim_customers"])
+
+
+def repair_order_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order fact with one complete row per order id, stored with its daily revenue."""
+    fct = private_marts(spark, tables_dir)["fct_orders"]
+    return repair.repair_order_mart(spark, fct, Warehouse(warehouse_dir(spark)))
+
+
+def audit_raw_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, unreadable and unknown cells per column of the raw extracts."""
+    return audit_extracts(read_extracts(spark, tables_dir) | {"products": read_table(spark, tables_dir, "products")})
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that share orders, with their lift."""
+    return analysis.products_bought_together(clean_order_items(read_extracts(spark, tables_dir, ("order_items",))["order_items"]))
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers who order again, per month of first order and month since."""
+    orders = clean_orders(read_extracts(spark, tables_dir, ("orders",))["orders"])
+    return analysis.customer_retention(staging.stg_orders(orders))

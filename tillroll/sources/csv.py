@@ -26,15 +26,18 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, columns: tuple[str, ...] | None = None, multi_line: bool = True
+) -> DataFrame:
     """Read header CSV as text; missing-value words come back NULL.
 
     ``columns`` selects by header name, so file column order is irrelevant.
-    Quoted fields may span lines.
+    Quoted fields may span lines; where none does, ``multi_line=False`` lets many
+    tasks read one large file.
     """
     df = (
         spark.read.options(**_COMMON)
-        .option("multiLine", "true")
+        .option("multiLine", str(multi_line).lower())
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("inferSchema", "false")

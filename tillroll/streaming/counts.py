@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.functions.numeric import MONEY_SUM_TYPE
+from tillroll.functions.text import strip_text
+from tillroll.functions.time import start_of_utc_hour
 from tillroll.operators.events import conform_events, decode_events
+from tillroll.schemas import LANDED_EVENT_COLUMNS
 
 
 # State partitions of the counting streams: the state is one row per key
@@ -75,6 +79,29 @@ def event_count_stream(messages: DataFrame) -> DataFrame:
     return landable_events(messages).groupBy().agg(F.count(F.lit(1)).alias("count"))
 
 
+def payments_session(spark: SparkSession) -> SparkSession:
+    """A session whose streams keep their state on disk: it remembers every payment."""
+    session = counting_session(spark, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    session.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
+    return session
+
+
+def hourly_revenue_stream(messages: DataFrame) -> DataFrame:
+    """Streaming number and sum of payments per UTC hour of the payment.
+
+    Rows equal in every event column are deliveries of one payment and count
+    once, however late they come; so no watermark ever forgets one.
+    """
+    paid = landable_events(messages).where(F.upper(strip_text(F.col("event_type"))) == "PAID")
+    once = paid.select(*[c for c in LANDED_EVENT_COLUMNS if c != "inserted_at"]).dropDuplicates()
+    return once.groupBy(start_of_utc_hour(F.col("event_ts")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").cast(MONEY_SUM_TYPE).alias("revenue")
+    )
+
+
 def latest_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
     """The snapshot written by the latest micro-batch, without its batch id."""
     snapshots = spark.read.parquet(snapshot_path)

@@ -92,8 +92,21 @@ def bind_checkpoint(spark: SparkSession, checkpoint: str, target: LandingTarget)
         raise ValueError(f"checkpoint {checkpoint} belongs to {owner}, not {target.landed}")
 
 
-def write_batch(batch: DataFrame, batch_id: int, target: LandingTarget) -> int:
-    """Land one micro-batch; returns the number of messages it read."""
+def landed_partitions(spark: SparkSession, target: LandingTarget) -> list[int]:
+    """The partitions of the landing table: micro-batches, and a negative one for merged batches."""
+    return [int(r["partition"].split("=")[1]) for r in spark.sql(f"SHOW PARTITIONS {target.landed}").collect()]
+
+
+def merged_through(spark: SparkSession, target: LandingTarget) -> int:
+    """The newest micro-batch that compaction has merged, or -1."""
+    return -min([0, *landed_partitions(spark, target)]) - 1
+
+
+def write_batch(batch: DataFrame, batch_id: int, target: LandingTarget, merged: int = -1) -> int:
+    """Land one micro-batch; returns the number of messages it read.
+
+    A batch up to number ``merged`` is in the landing table already.
+    """
     session = batch.sparkSession  # of this stream alone
     session.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     batch = spread(batch, "topic_partition", "msg_offset")
@@ -105,11 +118,14 @@ def write_batch(batch: DataFrame, batch_id: int, target: LandingTarget) -> int:
         conformed.observe(observation, F.count(F.lit(1)).alias("rows")).createOrReplaceTempView(f"landing_{tag}")
         conformed.createOrReplaceTempView(f"conformed_{tag}")
         landed_cols = ", ".join(c if c != "inserted_at" else "current_timestamp() AS inserted_at" for c in LANDED_EVENT_COLUMNS)
-        session.sql(
-            f"INSERT OVERWRITE {target.landed} PARTITION (batch_id = {batch_id}) "
-            f"SELECT {landed_cols} FROM landing_{tag} WHERE violation IS NULL"
-        )
-        rows = observation.get["rows"]
+        if batch_id > merged:
+            session.sql(
+                f"INSERT OVERWRITE {target.landed} PARTITION (batch_id = {batch_id}) "
+                f"SELECT {landed_cols} FROM landing_{tag} WHERE violation IS NULL"
+            )
+            rows = observation.get["rows"]
+        else:
+            rows = conformed.count()
         session.sql(
             f"INSERT OVERWRITE {target.quarantine} PARTITION (batch_id = {batch_id}) "
             f"SELECT {', '.join(QUARANTINE_COLUMNS)} FROM conformed_{tag} WHERE violation IS NOT NULL"
@@ -131,12 +147,14 @@ def land_events(
     """Start landing a stream of topic messages into ``target``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default:
-    ``availableNow``, which processes what has arrived and stops).
+    ``availableNow``, which processes what has arrived and stops); with a
+    ``processingTime`` landing goes on, once an interval, until it is stopped.
     """
     spark = messages.sparkSession
     bind_checkpoint(spark, checkpoint, target)
+    merged = merged_through(spark, target)
     return (
-        messages.writeStream.foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, target))
+        messages.writeStream.foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, target, merged))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
