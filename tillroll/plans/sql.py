@@ -261,6 +261,46 @@ UNION ALL SELECT 'order_items', count(*) FROM order_items
 """
 
 # Query name -> reference SQL.
+
+REPAIR_ORDER_MART_SQL = f"""
+SELECT order_id, customer_id, order_ts, status, order_total, items_total, line_count
+FROM ({FCT_ORDERS_SQL})
+WHERE order_id IS NOT NULL AND customer_id IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY order_id
+    ORDER BY coalesce(list_position(['PLACED', 'PAID', 'SHIPPED', 'CANCELLED'], status), 0) DESC,
+        order_ts DESC NULLS LAST, order_total DESC NULLS LAST, customer_id DESC, status DESC NULLS LAST
+) = 1
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH baskets AS (
+    SELECT DISTINCT order_id, product_id FROM ({CLEAN_ORDER_ITEMS_SQL})
+    WHERE order_id IS NOT NULL AND product_id IS NOT NULL
+), sold AS (SELECT product_id, count(*)::DOUBLE AS n FROM baskets GROUP BY ALL),
+pairs AS (
+    SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders
+    FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+    GROUP BY ALL
+)
+SELECT product_a, product_b, orders,
+    orders * (SELECT count(DISTINCT order_id)::DOUBLE FROM baskets) / (a.n * b.n) AS lift
+FROM pairs JOIN sold a ON a.product_id = product_a JOIN sold b ON b.product_id = product_b
+"""
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH active AS (
+    SELECT DISTINCT customer_id, date_trunc('month', order_ts) AS month FROM ({STG_ORDERS_SQL})
+    WHERE status <> 'CANCELLED' AND customer_id IS NOT NULL AND order_ts IS NOT NULL
+), firsts AS (SELECT customer_id, min(month) AS cohort_month FROM active GROUP BY ALL)
+SELECT cohort_month::TIMESTAMP AS cohort_month, date_diff('month', cohort_month, month)::INTEGER AS months_later,
+    count(*) AS customers,
+    count(*)::DOUBLE / (SELECT count(*) FROM firsts f WHERE f.cohort_month = firsts.cohort_month) AS share
+FROM active JOIN firsts USING (customer_id)
+GROUP BY firsts.cohort_month, month
+"""
+
+
 REFERENCE_SQL = {
     "clean_customers": CLEAN_CUSTOMERS_SQL,
     "clean_orders": CLEAN_ORDERS_SQL,
@@ -290,6 +330,9 @@ REFERENCE_SQL = {
     "order_total_mismatch": ORDER_TOTAL_MISMATCH_SQL,
     "category_daily_revenue": CATEGORY_DAILY_REVENUE_SQL,
     "customer_order_history": CUSTOMER_ORDER_HISTORY_SQL,
+    "repair_order_mart": REPAIR_ORDER_MART_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "customer_retention": CUSTOMER_RETENTION_SQL,
     "stage_raw_extracts": STAGED_ROW_COUNTS_SQL,
     "publish_lake_copy": STAGED_ROW_COUNTS_SQL,
     "load_raw_tables": STAGED_ROW_COUNTS_SQL,
