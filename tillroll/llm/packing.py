@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import struct
+import zlib
 from collections.abc import Callable
 
 import numpy as np
@@ -90,23 +91,26 @@ def text_encoder(path: str) -> Callable[[str], bytes]:
     return _encoders.setdefault(path, encode)
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
-    """(doc_id, piece, start, length, ids) of every document's tokens and the end-of-text id.
+def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, keep_ids: bool = True) -> DataFrame:
+    """(doc_id, piece, start, length, ids_crc32, ids) of every document's tokens and the end-of-text id.
 
-    ``ids`` is binary, four little-endian bytes a token.  Documents longer than
-    ``capacity`` are cut into pieces of that length; the first may be shorter.  A
-    NULL text counts as empty.
+    ``ids`` is binary, four little-endian bytes a token; without ``keep_ids`` it
+    is NULL, so that only lengths and checksums leave the Python workers.
+    Documents longer than ``capacity`` are cut into pieces of that length; the
+    first may be shorter.  A NULL text counts as empty.
     """
 
-    @F.pandas_udf("array<struct<piece:int,start:long,length:long,ids:binary>>")
+    @F.pandas_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long,ids:binary>>")
     def cut(texts: pd.Series) -> pd.Series:
         encode, end, found = text_encoder(tokenizer_path), END_OF_TEXT.to_bytes(4, "little"), []
         for text in texts:
             ids = encode(text or "") + end
             n = len(ids) // 4
             bounds = [0, *range(n % capacity or capacity, n + 1, capacity)]
+            parts = [(a, b - a, ids[4 * a : 4 * b]) for a, b in zip(bounds, bounds[1:])]
             found.append([
-                {"piece": i, "start": a, "length": b - a, "ids": ids[4 * a : 4 * b]} for i, (a, b) in enumerate(zip(bounds, bounds[1:]))
+                {"piece": i, "start": start, "length": length, "ids_crc32": zlib.crc32(part), "ids": part if keep_ids else None}
+                for i, (start, length, part) in enumerate(parts)
             ])
         return pd.Series(found)
 
@@ -195,6 +199,5 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
     Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset for
     every row of ``docs`` (doc_id, text).
     """
-    pieces = token_pieces(docs, tokenizer_path, capacity)
-    stored = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).checkpoint()
-    return pack(stored, capacity)
+    pieces = token_pieces(docs, tokenizer_path, capacity, keep_ids=False)
+    return pack(pieces.drop("ids").checkpoint(), capacity)
