@@ -190,3 +190,16 @@ def test_reworded_benchmark_items_are_found(spark):
     frame = spark.createDataFrame(docs, "doc_id long, text string")
     assert sorted((r["doc_id"], r["item_id"]) for r in decontamination.contaminated(frame, bench).collect()) == [(1, 7), (2, 7)]
     assert sorted(r["doc_id"] or 0 for r in decontamination.remove_contaminated(frame, bench).collect()) == [0, 3, 4]
+
+
+def leaks(spark, texts: list[str], items: list[str]) -> dict[tuple[int, int], float]:
+    """Share of each item found in each text, by their places in the lists."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    return {(r["doc_id"], r["item_id"]): round(r["share"], 2) for r in found}
+
+
+def test_a_phrase_repeated_in_a_document_counts_once(spark):
+    item = "how many of the red apples are left in the old basket after the children ate some of them"
+    phrase = "how many of the red apples are left"
+    assert leaks(spark, [" and then we sang ".join([phrase] * 10), item], [item]) == {(1, 0): 1.0}

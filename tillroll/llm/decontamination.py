@@ -74,11 +74,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, mi
         items = F.broadcast(items)
     windows = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(template_windows(F.col("text"), window)).alias("at", "hash"))
     met = windows.join(items, "hash").groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.countDistinct("item_at").alias("n")
+        F.collect_set("item_at").alias("places")
     )
-    # Words put in or left out shift what follows, so all shifts count together.
-    pairs = met.groupBy("doc_id", "item_id").agg(F.sum("n").alias("n"), F.max_by("shift", "n").alias("shift")).join(sizes, "item_id")
-    pairs = pairs.select("doc_id", "item_id", "shift", F.least("n", "item_windows").alias("windows"), (F.least("n", "item_windows") / F.col("item_windows")).alias("share"))
+    # Words put in or left out shift what follows, so all shifts count together, but each item window only once.
+    pairs = met.groupBy("doc_id", "item_id").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("windows"), F.max_by("shift", F.size("places")).alias("shift")
+    ).join(sizes, "item_id")
+    pairs = pairs.select("doc_id", "item_id", "shift", "windows", (F.col("windows") / F.col("item_windows")).alias("share"))
     pairs = pairs.where(F.col("share") >= min_share)
 
     # Only the documents that remain are read word by word again.
