@@ -203,3 +203,15 @@ def test_a_phrase_repeated_in_a_document_counts_once(spark):
     item = "how many of the red apples are left in the old basket after the children ate some of them"
     phrase = "how many of the red apples are left"
     assert leaks(spark, [" and then we sang ".join([phrase] * 10), item], [item]) == {(1, 0): 1.0}
+
+
+def test_changed_numbers_and_inserted_words_do_not_hide_an_item(spark):
+    cows = "a farmer has 2 cows and 2 dogs and wants to know how many legs they all have together"
+    york = "my friend went from New York by train to see the sea and then came all the way back to New York with a heavy bag full of books"
+    swap = "we saw that Anna gave a red ball to the boy and then that Anna took the red ball back from him"
+    texts = [
+        cows.replace("2 cows", "3 cows").replace("2 dogs", "5 dogs"), york.replace("and then came", "and then soon came"),
+        # One name became two, at first only here and then beside a true copy.
+        swap.replace("Anna", "Mary", 1), swap.replace("Anna", "Mary", 1) + " so " + swap,
+    ]
+    assert leaks(spark, texts, [cows, york, swap]).keys() == {(0, 0), (1, 1), (3, 2)}

@@ -2,8 +2,8 @@
 
 Texts are reduced to templates: every number, name and unit becomes a typed
 placeholder.  Windows of template words are joined by hash to the windows of the
-benchmark's items.  Where enough of an item's windows meet, the slots are
-compared: one value in the item must always stand for one value in the document.
+benchmark's items.  Where enough of an item's windows meet, the names and units in
+them are compared: one in the item must always stand for one in the document.
 Everything is built from DataFrame functions.
 """
 
@@ -60,6 +60,22 @@ def template_windows(text: Column, window: int) -> Column:
     return let(template_words(text), hashes)
 
 
+def keeps_names(meets: Column, best: Column, texts: Column, window: int) -> Column:
+    """Whether one name or unit of an item always stands for one of the document within windows that met.
+
+    ``meets`` has (item_at, shift) of these windows.  A window met at several
+    places counts at the one nearest to the shift ``best``.  Numbers are free:
+    two equal ones in an item need not be equal once they are changed.
+    """
+    near = F.sort_array(F.transform(meets, lambda m: F.struct(m["item_at"], F.abs(m["shift"] - best).alias("off"), m["shift"])))
+    chosen = let(near, lambda ms: F.filter(ms, lambda m, k: (k == 0) | (m["item_at"] != F.get(ms, k - 1)["item_at"])))
+    slots = F.flatten(F.transform(chosen, lambda m: F.transform(F.sequence(m["item_at"], m["item_at"] + window - 1), lambda i: F.struct(
+        F.get(texts["kinds"], i).alias("kind"), F.get(texts["asked"], i).alias("asked"), F.get(texts["told"], i + m["shift"]).alias("told")
+    ))))
+    pairs = F.array_distinct(F.filter(slots, lambda s: s["kind"].isin(UNIT, NAME)))
+    return let(pairs, lambda ss: F.size(F.array_distinct(F.transform(ss, lambda s: F.struct(s["kind"], s["asked"])))) == F.size(ss))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share: float = MIN_SHARE) -> DataFrame:
     """(doc_id, item_id, windows, share) for each benchmark item found in a document.
 
@@ -68,43 +84,38 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, mi
     ``window`` words and NULL or empty texts match nothing, nor do rows without an id.
     """
     items = benchmark.where("item_id IS NOT NULL").select("item_id", F.posexplode_outer(template_windows(F.col("text"), window)).alias("item_at", "hash"))
-    items = items.where("hash IS NOT NULL").dropDuplicates(["item_id", "hash"])
-    sizes = items.groupBy("item_id").agg(F.count(F.lit(1)).alias("item_windows"))
+    items = items.where("hash IS NOT NULL").groupBy("item_id", "hash").agg(F.min("item_at").alias("item_at"))
+    sizes = items.groupBy("item_id").agg(F.count(F.lit(1)).alias("item_windows"), F.max("item_at").alias("last_at"))
     if items.count() <= MAX_BROADCAST_WINDOWS:
         items = F.broadcast(items)
     windows = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(template_windows(F.col("text"), window)).alias("at", "hash"))
-    met = windows.join(items, "hash").groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set("item_at").alias("places")
+    met = windows.join(items, "hash").groupBy("doc_id", "item_id").agg(
+        F.collect_set(F.struct("item_at", (F.col("at") - F.col("item_at")).alias("shift"))).alias("meets")
     )
     # Words put in or left out shift what follows, so all shifts count together, but each item window only once.
-    pairs = met.groupBy("doc_id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("windows"), F.max_by("shift", F.size("places")).alias("shift")
-    ).join(sizes, "item_id")
-    pairs = pairs.select("doc_id", "item_id", "shift", "windows", (F.col("windows") / F.col("item_windows")).alias("share"))
-    pairs = pairs.where(F.col("share") >= min_share)
+    pairs = met.join(sizes, "item_id").withColumn("windows", F.size(F.array_distinct("meets.item_at")).cast("long"))
+    pairs = pairs.withColumn("share", F.col("windows") / F.col("item_windows")).where(F.col("share") >= min_share)
+
+    # A document may hold an item more than once, or a stray phrase of it besides.  So names
+    # are compared within each stretch of shifts, which overlap, and over the whole document.
+    span = F.col("last_at") + window
+    stretch = F.floor(F.col("meet.shift") / span)
+    copies = pairs.select("doc_id", "item_id", "windows", "share", "item_windows", "last_at", F.explode("meets").alias("meet")).select(
+        "*", F.explode(F.array(stretch, stretch + 1, F.lit(None).cast("long"))).alias("stretch")
+    ).groupBy("doc_id", "item_id", "windows", "share", "item_windows", "stretch").agg(
+        F.collect_list("meet").alias("meets"), F.mode("meet.shift", True).alias("best")
+    ).where(F.size(F.array_distinct("meets.item_at")) >= min_share * F.col("item_windows"))
+    copies = copies.groupBy("doc_id", "item_id", "windows", "share").agg(F.collect_list(F.struct("meets", "best")).alias("copies"))
 
     # Only the documents that remain are read word by word again.
-    placed = docs.select("doc_id", "text").join(pairs, "doc_id").join(
+    placed = docs.select("doc_id", "text").join(copies, "doc_id").join(
         benchmark.select("item_id", F.col("text").alias("item_text")), "item_id"
     )
-    texts = F.struct(*[
-        f(F.col(text)).alias(name) for name, f, text in (
-            ("asked", raw_words, "item_text"), ("kinds", template_words, "item_text"),
-            ("told", raw_words, "text"), ("same", template_words, "text"),
-        )
-    ])
-
-    def steady(both: Column) -> Column:
-        slots = F.array_distinct(F.filter(
-            F.transform(both["asked"], lambda word, i: F.struct(
-                F.get(both["kinds"], i).alias("kind"), word.alias("asked"), F.get(both["told"], i + F.col("shift")).alias("told"),
-                F.get(both["same"], i + F.col("shift")).alias("same"),
-            )),
-            lambda s: s["kind"].isin(NUMBER, UNIT, NAME) & (s["kind"] == s["same"]),
-        ))
-        return let(slots, lambda ss: F.size(F.array_distinct(F.transform(ss, lambda s: F.struct(s["kind"], s["asked"])))) == F.size(ss))
-
-    return placed.where(let(texts, steady)).select("doc_id", "item_id", "windows", "share").distinct()
+    texts = F.struct(
+        raw_words(F.col("item_text")).alias("asked"), template_words(F.col("item_text")).alias("kinds"), raw_words(F.col("text")).alias("told")
+    )
+    kept = let(texts, lambda t: F.exists("copies", lambda c: keeps_names(c["meets"], c["best"], t, window)))
+    return placed.where(kept).select("doc_id", "item_id", "windows", "share").distinct()
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
