@@ -215,3 +215,9 @@ def test_changed_numbers_and_inserted_words_do_not_hide_an_item(spark):
         swap.replace("Anna", "Mary", 1), swap.replace("Anna", "Mary", 1) + " so " + swap,
     ]
     assert leaks(spark, texts, [cows, york, swap]).keys() == {(0, 0), (1, 1), (3, 2)}
+
+
+def test_items_without_a_template_are_found_by_their_words(spark):
+    items = ["What is the capital of France?", "ADD THE NUMBERS ON ALL OF THE RED CARDS", "Anna 12, Ben 15, Carl 18, Dora 21, Emil 24", "...", None]
+    texts = [f"Now: {items[0]} Paris.", "What is the capital of Spain?", f"so {items[1]} now", f"Ages: {items[2]}.", "Anna 12, Ben 16, Carl 19, Dora 22"]
+    assert leaks(spark, texts, items) == {(0, 0): 1.0, (2, 1): 1.0, (3, 2): 1.0}

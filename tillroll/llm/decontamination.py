@@ -4,6 +4,7 @@ Texts are reduced to templates: every number, name and unit becomes a typed
 placeholder.  Windows of template words are joined by hash to the windows of the
 benchmark's items.  Where enough of an item's windows meet, the names and units in
 them are compared: one in the item must always stand for one in the document.
+Items that are too short for a template, or mostly placeholders, are found by their exact words.
 Everything is built from DataFrame functions.
 """
 
@@ -60,6 +61,38 @@ def template_windows(text: Column, window: int) -> Column:
     return let(template_words(text), hashes)
 
 
+def exact_windows(text: Column, lengths: list[int]) -> Column:
+    """Hashes of all windows of these numbers of ``raw_words``, in lower case."""
+
+    def of_length(words: Column, n: int) -> Column:
+        windows = F.transform(F.sequence(F.lit(1), F.size(words) - n + 1), lambda i: F.xxhash64(F.slice(words, i, n)))
+        return F.when(F.size(words) >= n, windows).otherwise(F.array().cast("array<bigint>"))
+
+    def hashes(words: Column) -> Column:
+        return F.flatten(F.array(*[of_length(words, n) for n in lengths]))
+
+    return let(F.transform(raw_words(text), lambda w: F.lower(w)), hashes)
+
+
+def exact_matches(docs: DataFrame, benchmark: DataFrame, window: int, min_share: float) -> DataFrame | None:
+    """``contaminated`` for the items that have no template window; None if there are none."""
+    has_template = F.exists(template_windows(F.col("text"), window), lambda h: h.isNotNull())
+    plain = benchmark.where(F.col("item_id").isNotNull() & ~F.coalesce(has_template, F.lit(False))).select(
+        "item_id", "text", F.least(F.size(raw_words(F.col("text"))), F.lit(window)).alias("length")
+    ).where("length > 0")
+    lengths = sorted(r["length"] for r in plain.select("length").distinct().collect())
+    if not lengths:
+        return None
+    by_length = F.coalesce(*[F.when(F.col("length") == n, exact_windows(F.col("text"), [n])) for n in lengths])
+    items = plain.select("item_id", F.explode(by_length).alias("hash")).distinct()
+    sizes = items.groupBy("item_id").agg(F.count(F.lit(1)).alias("item_windows"))
+    if items.count() <= MAX_BROADCAST_WINDOWS:
+        items = F.broadcast(items)
+    windows = docs.where("doc_id IS NOT NULL").select("doc_id", F.explode(F.array_distinct(exact_windows(F.col("text"), lengths))).alias("hash"))
+    met = windows.join(items, "hash").groupBy("doc_id", "item_id").agg(F.countDistinct("hash").alias("windows")).join(sizes, "item_id")
+    return met.select("doc_id", "item_id", "windows", (F.col("windows") / F.col("item_windows")).alias("share")).where(F.col("share") >= min_share)
+
+
 def keeps_names(meets: Column, best: Column, texts: Column, window: int) -> Column:
     """Whether one name or unit of an item always stands for one of the document within windows that met.
 
@@ -80,8 +113,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, mi
     """(doc_id, item_id, windows, share) for each benchmark item found in a document.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  ``share`` is
-    that of the item's windows found in the document.  Items of fewer than
-    ``window`` words and NULL or empty texts match nothing, nor do rows without an id.
+    that of the item's windows found in the document.  An item of fewer than
+    ``window`` words is one window, so it must occur word for word.  NULL or
+    empty texts match nothing, nor do rows without an id.
     """
     items = benchmark.where("item_id IS NOT NULL").select("item_id", F.posexplode_outer(template_windows(F.col("text"), window)).alias("item_at", "hash"))
     items = items.where("hash IS NOT NULL").groupBy("item_id", "hash").agg(F.min("item_at").alias("item_at"))
@@ -115,7 +149,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, mi
         raw_words(F.col("item_text")).alias("asked"), template_words(F.col("item_text")).alias("kinds"), raw_words(F.col("text")).alias("told")
     )
     kept = let(texts, lambda t: F.exists("copies", lambda c: keeps_names(c["meets"], c["best"], t, window)))
-    return placed.where(kept).select("doc_id", "item_id", "windows", "share").distinct()
+    found = placed.where(kept).select("doc_id", "item_id", "windows", "share").distinct()
+    exact = exact_matches(docs, benchmark, window, min_share)
+    return found if exact is None else found.unionByName(exact)
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
