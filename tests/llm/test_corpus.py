@@ -221,3 +221,15 @@ def test_items_without_a_template_are_found_by_their_words(spark):
     items = ["What is the capital of France?", "ADD THE NUMBERS ON ALL OF THE RED CARDS", "Anna 12, Ben 15, Carl 18, Dora 21, Emil 24", "...", None]
     texts = [f"Now: {items[0]} Paris.", "What is the capital of Spain?", f"so {items[1]} now", f"Ages: {items[2]}.", "Anna 12, Ben 16, Carl 19, Dora 22"]
     assert leaks(spark, texts, items) == {(0, 0): 1.0, (2, 1): 1.0, (3, 2): 1.0}
+
+
+def main_texts(spark, pages: list[str]) -> list[str]:
+    """Main text of pages of one host."""
+    rows = spark.createDataFrame([(i, "http://a.example/x", html) for i, html in enumerate(pages)], "page_id long, url string, html string")
+    return [r["text"] for r in extraction.main_text(rows).orderBy("page_id").collect()]
+
+
+def test_headings_that_all_articles_share_are_kept(spark):
+    rng = random.Random(4)
+    pages = [f"<p>Frame</p><article><h2>Ingredients</h2><p>{prose(rng, 30)}</p></article>" for _ in range(12)]
+    assert all(text.startswith("Ingredients\n\n") for text in main_texts(spark, pages))

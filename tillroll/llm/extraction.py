@@ -5,6 +5,7 @@ text and layout hardly change from page to page is part of the site's frame; one
 that varies carries content.  That importance is measured by entropy over the
 host's pages, and branches of low importance are removed from each page, beside
 those that the page itself declares to be menus, adverts, forms and the like.
+A page that marks its main element keeps all paths in it.
 
 Pages are parsed in parallel.  Only hashes are gathered per host, counted by
 Spark before they meet, so a host with a third of all pages is no hot spot.
@@ -110,8 +111,8 @@ class _Page(HTMLParser):
             self.text.append(data)
 
 
-def page_blocks(html: str | None) -> list[tuple[str, str, str]]:
-    """(path, layout, text) of each block of a page that is not declared to be something else.
+def page_blocks(html: str | None) -> list[tuple[str, str, str, bool]]:
+    """(path, layout, text, in main element) of each block of a page that is not declared to be something else.
 
     If the page marks its main element, only blocks inside it count.
     """
@@ -120,7 +121,7 @@ def page_blocks(html: str | None) -> list[tuple[str, str, str]]:
     page.close()
     page.flush()
     marked = any(inside for *_, inside in page.blocks)
-    return [(path, layout, text) for path, layout, text, inside in page.blocks if inside or not marked]
+    return [block for block in page.blocks if block[3] or not marked]
 
 
 def _hash(text: str) -> int:
@@ -132,7 +133,7 @@ def host_of(url: Column) -> Column:
 
 
 def path_importance(pages: DataFrame) -> DataFrame:
-    """(host, path, pages, chars, importance) of each element path of each host.
+    """(host, path, pages, chars, importance) of each element path outside main elements of each host.
 
     A path's importance is 1 if nothing repeats and 0 if all pages show the same
     there.  Pages with equal text count as one.
@@ -142,7 +143,7 @@ def path_importance(pages: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for host, html in zip(batch["host"], batch["html"]):
-                blocks = page_blocks(html)
+                blocks = [(path, layout, text) for path, layout, text, inside in page_blocks(html) if not inside]
                 page = _hash("\n".join(text for _, _, text in blocks))
                 rows += [(host, path, page, zlib.crc32(layout.encode()), _hash(text), len(text)) for path, layout, text in blocks]
             yield pd.DataFrame(rows, columns=["host", "path", "page", "layout", "content", "chars"])
@@ -191,7 +192,7 @@ def main_text(pages: DataFrame) -> DataFrame:
         out = []
         for page, removed in zip(html, paths):
             gone = set() if removed is None else set(removed)
-            out.append("\n\n".join(text for path, _, text in page_blocks(page) if path not in gone))
+            out.append("\n\n".join(text for path, _, text, inside in page_blocks(page) if inside or path not in gone))
         return pd.Series(out, dtype=object)
 
     joined = pages.select("page_id", "url", "html").join(frames, host_of(F.col("url")) == F.col("_host"), "left")
