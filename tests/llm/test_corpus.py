@@ -233,3 +233,10 @@ def test_headings_that_all_articles_share_are_kept(spark):
     rng = random.Random(4)
     pages = [f"<p>Frame</p><article><h2>Ingredients</h2><p>{prose(rng, 30)}</p></article>" for _ in range(12)]
     assert all(text.startswith("Ingredients\n\n") for text in main_texts(spark, pages))
+
+
+def test_a_form_around_the_page_does_not_hide_its_text(spark):
+    body = "<nav>menu</nav><article><h1>Title</h1><p>Some <b>text</b></p><form>Your mail</form></article>"
+    plain = "<div><h1>Title</h1><p>Some <b>text</b> here</p></div>"
+    pages = [f"<body><form id=form1>{body}</form></body>", f"<body><form id=form1>{plain}</form></body>", f"<body>{plain}<form>Your mail</form></body>"]
+    assert main_texts(spark, pages) == ["Title\n\nSome text", "Title\n\nSome text here", "Title\n\nSome text here"]

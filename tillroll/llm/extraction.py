@@ -38,7 +38,7 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold main text.
 SKIPPED = frozenset(
-    "aside button canvas datalist dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split()
+    "aside button canvas datalist dialog footer head iframe menu nav noscript object script select style svg template textarea title".split()
 )
 # Class names, ids and roles by which pages declare the same.
 DECLARED = re.compile(
@@ -48,25 +48,29 @@ DECLARED = re.compile(
     r"log-?in|sign-?up|search|complementary|contentinfo)$", re.I
 )
 MAIN = frozenset(("article", "main"))
+# A form with this share of a page's text wraps the page.
+WRAPPER_SHARE = 0.9
+# Whether an element is read: always, only if its form wraps the page, or never.
+READ, IN_FORM, SKIP = range(3)
 # A new element of the first kind ends an open element of the second.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
 class _Page(HTMLParser):
-    """Collects (path, layout, text, in main element) of each block in page order."""
+    """Collects (path, layout, text, in main element, in form) of each block in page order."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, path so far, skipped
-        self.blocks: list[tuple[str, str, str, bool]] = []
+        self.open: list[tuple[str, str, int]] = []  # tag, path so far, state
+        self.blocks: list[tuple[str, str, str, bool, bool]] = []
         self.text: list[str] = []
         self.inline: list[str] = []
 
     def flush(self):
         text = " ".join("".join(self.text).split())
-        path, skipped = next(((p, s) for t, p, s in reversed(self.open) if t in BLOCKS), ("", False))
-        if text and not skipped:
-            self.blocks.append((path, " ".join(self.inline), text, any(t in MAIN for t, _, _ in self.open)))
+        path, state = next(((p, s) for t, p, s in reversed(self.open) if t in BLOCKS), ("", READ))
+        if text and state != SKIP:
+            self.blocks.append((path, " ".join(self.inline), text, any(t in MAIN for t, _, _ in self.open), state == IN_FORM))
         self.text, self.inline = [], []
 
     def close_to(self, at: int):
@@ -90,13 +94,18 @@ class _Page(HTMLParser):
             self.inline.append(tag)
         if tag in VOID:
             return
-        _, path, skipped = self.open[-1] if self.open else ("", "", False)
+        _, path, state = self.open[-1] if self.open else ("", "", READ)
         names = sorted(w for k, v in attrs if k in ("class", "id", "role") for w in (v or "").split())
         inside = any(t in MAIN for t, _, _ in self.open)
-        skipped = skipped or tag in SKIPPED or (tag == "header" and not inside) or any(DECLARED.match(n) for n in names)
-        if skipped and tag not in BLOCKS:
+        if state == SKIP or tag in SKIPPED or (tag == "header" and not inside) or any(DECLARED.match(n) for n in names):
+            state = SKIP
+        elif tag == "form":
+            state = IN_FORM
+        elif tag in MAIN:
+            state = READ
+        if state == SKIP and tag not in BLOCKS:
             self.flush()
-        self.open.append((tag, f"{path}/{'.'.join([tag, *names])}" if tag in BLOCKS else path, skipped))
+        self.open.append((tag, f"{path}/{'.'.join([tag, *names])}" if tag in BLOCKS else path, state))
 
     def handle_endtag(self, tag):
         for i in range(len(self.open) - 1, -1, -1):
@@ -107,21 +116,27 @@ class _Page(HTMLParser):
                 break  # an inline end tag does not close a block
 
     def handle_data(self, data):
-        if not (self.open and self.open[-1][2]):
+        if not (self.open and self.open[-1][2] == SKIP):
             self.text.append(data)
 
 
 def page_blocks(html: str | None) -> list[tuple[str, str, str, bool]]:
     """(path, layout, text, in main element) of each block of a page that is not declared to be something else.
 
-    If the page marks its main element, only blocks inside it count.
+    If the page marks its main element, only blocks inside it count.  Forms are left
+    out, except for a main element in them and where one wraps the whole page.
     """
     page = _Page()
     page.feed(html or "")
     page.close()
     page.flush()
-    marked = any(inside for *_, inside in page.blocks)
-    return [block for block in page.blocks if block[3] or not marked]
+    blocks = [block for block in page.blocks if not block[4]]
+    if not any(block[3] for block in blocks):
+        chars, total = (sum(len(block[2]) for block in part) for part in (blocks, page.blocks))
+        if chars <= (1 - WRAPPER_SHARE) * total:
+            blocks = page.blocks
+    marked = any(block[3] for block in blocks)
+    return [block[:4] for block in blocks if block[3] or not marked]
 
 
 def _hash(text: str) -> int:
