@@ -240,3 +240,18 @@ def test_a_form_around_the_page_does_not_hide_its_text(spark):
     plain = "<div><h1>Title</h1><p>Some <b>text</b> here</p></div>"
     pages = [f"<body><form id=form1>{body}</form></body>", f"<body><form id=form1>{plain}</form></body>", f"<body>{plain}<form>Your mail</form></body>"]
     assert main_texts(spark, pages) == ["Title\n\nSome text", "Title\n\nSome text here", "Title\n\nSome text here"]
+
+
+def test_licence_texts_headers_and_notices_within_a_line(spark):
+    known = licences.known_templates()
+    texts = [f"Intro.\n\n{known[name][-1]}\n\nThe end." for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "Apache-2.0")]
+    texts += [
+        "Copyright 2024 Example Inc. All rights reserved.", '# Licensed under the Apache License, Version 2.0 (the "License");',
+        "/*\n * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n"
+        " * the Free Software Foundation; either version 2 of the License, or\n * (at your option) any later version.\n */",
+        "Released under the MIT License.\nReleased under the MIT License.", "all of the rights of the people under the law",
+    ]
+    found = licences.licence_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id", "first_line").collect()
+    names = ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "Apache-2.0", "proprietary", "Apache-2.0", "GPL-2.0", "MIT", "MIT"]
+    assert [(r["doc_id"], r["licence"]) for r in found] == list(zip([0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 9], names))
+    assert (found[0]["first_line"], found[0]["last_line"]) == (2, 6)
