@@ -255,3 +255,11 @@ def test_licence_texts_headers_and_notices_within_a_line(spark):
     names = ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "Apache-2.0", "proprietary", "Apache-2.0", "GPL-2.0", "MIT", "MIT"]
     assert [(r["doc_id"], r["licence"]) for r in found] == list(zip([0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 9], names))
     assert (found[0]["first_line"], found[0]["last_line"]) == (2, 6)
+
+
+def test_one_phrase_removes_only_its_sentence_from_a_long_line(spark):
+    rng = random.Random(6)
+    first, last = (" ".join(prose(rng, 12).capitalize() + "." for _ in range(5)) for _ in range(2))
+    text = f"{first} They ate all the cookies. {last} No stop here"
+    row = quality.apply_quality_rules(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row["kept"] and row["clean_text"] == f"{first} {last} "
