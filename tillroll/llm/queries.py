@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, extraction, licences, packing, quality, sharding, simhash, substrings, toxicity
+from tillroll.llm import (
+    decontamination, extraction, filter_audit, licences, packing, quality, search, sharding, simhash, substrings, toxicity, warc,
+)
+from tillroll.session import run_dir
 from tillroll.sources.tables import table_path
 
 TOXIC_FROM = 0.3
@@ -92,3 +96,43 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found in documents."""
     return decontamination.contaminated(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search.search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All web pages written to archives and read back: size, digest and, for copies, the page that holds the payload."""
+    page_id, payload = F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.coalesce("html", F.lit(""))
+    pages = read(spark, tables_dir, "pages").select(
+        F.concat_ws(":", F.lit("urn:x-page"), page_id, F.sha1(payload)).alias("record_id"), "url", payload.alias("payload"), F.col("page_id").alias("sequence")
+    )
+    archives = run_dir(spark, "archives")
+    warc.write_warc(warc.refer_to_copies(pages), archives, datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
+
+    def page_of(record: str) -> Column:
+        return F.split_part(record, F.lit(":"), F.lit(3)).try_cast("long")
+
+    return warc.read_warc(spark, archives).select(
+        page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_of("refers_to").alias("refers_to"), "whole"
+    )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each source, in every order: short, repetitive, shouting, symbol-ridden and copied texts."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read(spark, tables_dir, "documents").select(
+        "doc_id", F.col("source").alias("part"), F.sha2(text, 256).alias("digest"), text.rlike("[#$%&*|]").alias("symbols"),
+        filter_audit.text_measures("text").alias("counts"),
+    ).select("*", "counts.*").drop("counts").checkpoint()
+    failing = {
+        "A": docs.where("words < 50"), "B": docs.where("100 * distinct_words < 65 * words"), "C": docs.where("100 * capitals > 5 * chars"),
+        "D": docs.where("symbols"), "E": filter_audit.later_copies(docs),
+    }
+    labels = read(spark, tables_dir, "labels")
+    return filter_audit.audit_orders(
+        docs, {letter: rows.select("doc_id").checkpoint() for letter, rows in failing.items()},
+        {"good_lost": labels.where("quality = 1"), "toxic_lost": labels.where("toxic = 1")},
+    )
