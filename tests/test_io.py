@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import random
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -123,3 +125,28 @@ def test_spread_only_splits_inputs_with_too_few_tasks(spark):
     assert spread(narrow, "id").rdd.getNumPartitions() == cores
     wide = spark.range(0, 100, numPartitions=cores * 2)
     assert spread(wide, "id") is wide
+
+
+def test_large_files_with_quoted_line_breaks_are_read_in_parallel(spark, tmp_path):
+    """Rows equal those of one task per file, wherever the parts of a file start."""
+    rng = random.Random(3)
+    cells = ["plain", 'say "hi"', "two\nlines", "a,b", "", "NA", " x ", '"\n"', "é\r\nü", "tail\n", "\nhead", "x" * 300]
+    rows = [(f"O_{i}", *(rng.choice(cells) for _ in range(3)), "long\n" * 400 if i % 97 == 5 else "1.5") for i in range(1500)]
+    folder = tmp_path / "orders.csv"
+    folder.mkdir()
+    for k in range(2):
+        with open(folder / f"{k}.csv", "w", newline="", encoding="utf-8") as out:
+            writer = csv.writer(out, lineterminator="\n" if k else "\r\n")
+            writer.writerow(RAW_ORDER_COLUMNS)
+            writer.writerows(rows[k::2])
+    expected = spark.read.options(header=True, multiLine=True, escape='"').csv(str(folder)).count()
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for parts in ("1000", "7777", "40000"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", parts)
+            back = read_csv(spark, str(folder), RAW_ORDER_COLUMNS)
+            assert back.rdd.getNumPartitions() > 2
+            assert normalized(back.collect()) == normalized([tuple(None if c in ("", "NA") else c for c in row) for row in rows])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert expected == len(rows)

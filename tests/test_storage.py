@@ -6,6 +6,7 @@ import os
 import subprocess
 import sys
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 import pytest
 
@@ -80,10 +81,12 @@ def test_stored_tables_keep_microseconds(spark):
 
 
 def test_whole_numbers_are_exact(spark):
-    values = ["9007199254740993", "9223372036854775807", "9223372036854775808", "-9223372036854775808", "2.0", "3.5", "1e3", "x"]
+    values = ["9007199254740993", "9223372036854775807", "9223372036854775808", "-9223372036854775808", "2.0", "3.5", "1e3", "x",
+              "2.0000000000000000001", "1e-19", "-0.0", "+1200e-2", "1201e-2", "0e99999999999", "1e99999999999", "1e-99999999999", "-.5e1", "00000000000000000000007.", "1e18", "1e19", " 5 ", "-92233720368547758.08e2"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     got = [r[0] for r in df.orderBy("i").select(coerce_whole_number(F.col("v"))).collect()]
-    assert got == [9007199254740993, 9223372036854775807, None, -9223372036854775808, 2, None, 1000, None]
+    assert got == [9007199254740993, 9223372036854775807, None, -9223372036854775808, 2, None, 1000, None,
+                   None, None, 0, 12, None, 0, None, None, -5, 7, 10**18, None, 5, -9223372036854775808]
 
 
 def test_large_amounts_round_like_python(spark):
@@ -94,7 +97,7 @@ def test_large_amounts_round_like_python(spark):
 
 def test_only_one_whole_object_is_json(spark, tmp_path):
     # Deliberately malformed values, made up for this test.
-    bad = ["{'order_id':'O_1'}", '{"order_id":"O_1"}],[{"order_id":"O_2"}', "[]", '[{"order_id":"O_1"}]', '{"order_id":"O_1"} x', '{"order_id":"O_1"},"b":{}']
+    bad = ["{'order_id':'O_1'}", '{"order_id":"O_1"}],[{"order_id":"O_2"}', "[]", '[{"order_id":"O_1"}]', '{"order_id":"O_1"} x', '{"order_id":"O_1"},"b":{}', ""]
     df = spark.createDataFrame([(v.encode(),) for v in [*bad, ' {"order_id":"O_3"} ']], "msg_value binary")
     from tillroll.operators.events import decode_events
 
@@ -103,8 +106,9 @@ def test_only_one_whole_object_is_json(spark, tmp_path):
     for i, line in enumerate(bad):
         path = tmp_path / f"{i}.jsonl"
         path.write_text('{"order_id":"O_0"}\n' + line + "\n")
-        with pytest.raises(Exception):
-            read_jsonl(spark, str(path)).collect()
+        for read in (DataFrame.collect, DataFrame.count):
+            with pytest.raises(Exception, match="not a JSON object"):
+                read(read_jsonl(spark, str(path)))
     assert df.where(is_json_object(F.col("msg_value").cast("string"))).count() >= 1
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from support import data_dir, normalized
 from tillroll.operators import events, reports
+from tillroll.plans import events as plans
 from tillroll.plans.events import LOG, land_topic
 from tillroll.schemas import LANDED_EVENT_COLUMNS, TOPIC
 from tillroll.session import run_dir
@@ -140,14 +141,23 @@ def test_latest_skips_existing_messages(spark):
     assert sorted(bytes(r.msg_key) for r in run().collect()) == [b"O_NEW", b"O_NEW2"]
 
 
-def test_replay_bounds_batches_and_keeps_offset_order(spark):
-    topic = table_path(data_dir("sf0.001"), LOG)
-    out = replay_log(spark, topic, 150, run_dir(spark, "test-replay")).collect()
+def uneven_topic(spark):
+    """A made-up topic of eight partitions, one with most of the messages and gaps in its offsets."""
+    rows = [(p, 3 * i, None, b"k", None) for p in range(8) for i in range(20 if p == 2 else p % 3)]
+    path = f"{run_dir(spark, 'test-uneven')}/topic"
+    spark.createDataFrame(rows, TOPIC).write.parquet(path)
+    return path
+
+
+@pytest.mark.parametrize("topic,per_trigger", [(lambda spark: table_path(data_dir("sf0.001"), LOG), 150), (uneven_topic, 5)])
+def test_replay_bounds_batches_and_keeps_offset_order(spark, topic, per_trigger):
+    topic = topic(spark)
+    out = replay_log(spark, topic, per_trigger, run_dir(spark, "test-replay")).collect()
     source = read_topic(spark, topic).collect()
     assert Counter((r.topic_partition, r.msg_offset) for r in out) == Counter((r.topic_partition, r.msg_offset) for r in source)
     sizes = Counter(r.batch_id for r in out)
     assert sorted(sizes) == list(range(len(sizes)))
-    assert max(sizes.values()) <= 150 and min(sizes.values()) >= 1
+    assert max(sizes.values()) <= per_trigger and len(sizes) == -(-len(source) // per_trigger)
     by_partition = {}
     for r in sorted(out, key=lambda r: (r.topic_partition, r.msg_offset)):
         assert r.batch_id >= by_partition.get(r.topic_partition, -1)
@@ -157,18 +167,13 @@ def test_replay_bounds_batches_and_keeps_offset_order(spark):
 def test_streaming_counts_equal_batch_counts(spark, landed):
     topic, _, _, rows = landed
     work = run_dir(spark, "test-counts")
-    by_type = counts.start_counts(
-        counts.event_type_counts_stream(subscribe_events(spark, topic, "earliest", f"{work}/c1", 1)),
-        f"{work}/s1", f"{work}/c1",
-    )
-    by_type.awaitTermination()
-    got = {r.event_type: r["count"] for r in counts.latest_snapshot(spark, f"{work}/s1").collect()}
+    types = counts.event_type_counts_stream(subscribe_events(spark, topic, "earliest", f"{work}/c1", 1))
+    counts.start_counts(types, f"{work}/s1", f"{work}/c1").awaitTermination()
+    got = {r.event_type: r["count"] for r in counts.latest_snapshot(spark, f"{work}/s1", types.schema).collect()}
     assert got == dict(Counter(r.event_type for r in rows))
-    total = counts.start_counts(
-        counts.event_count_stream(subscribe_events(spark, topic, "earliest", f"{work}/c2")), f"{work}/s2", f"{work}/c2"
-    )
-    total.awaitTermination()
-    assert counts.latest_snapshot(spark, f"{work}/s2").first()["count"] == len(rows)
+    total = counts.event_count_stream(subscribe_events(spark, topic, "earliest", f"{work}/c2"))
+    counts.start_counts(total, f"{work}/s2", f"{work}/c2").awaitTermination()
+    assert counts.latest_snapshot(spark, f"{work}/s2", total.schema).first()["count"] == len(rows)
 
 
 def test_encode_publish_decode_round_trip(spark, landed):
@@ -308,3 +313,26 @@ def test_published_offsets_are_gap_free_per_partition(spark):
     out = replay_log(spark, topic, 50, run_dir(spark, "test-replay-published")).collect()
     sizes = Counter(r.batch_id for r in out)
     assert len(out) == 620 and max(sizes.values()) <= 50 and len(sizes) <= 620 // 50 + 4
+
+
+def test_text_fields_with_other_values(spark):
+    # Made-up values that a text field should not hold.
+    values = ['{"order_id": 5, "source": {"a": [1]}, "amount": 1e400, "event_type": true}', '{"order_id": "a", "order_id": "b", "amount": "7"}']
+    rows = events.decode_events(message_frame(spark, values)).orderBy("msg_offset").collect()
+    assert [(r.order_id, r.source, r.amount, r.event_type) for r in rows] == [("5", '{"a":[1]}', None, "true"), ("b", None, None, None)]
+
+
+def test_streaming_queries_on_an_empty_topic(spark):
+    folder = run_dir(spark, "test-empty")
+    spark.createDataFrame([], TOPIC).write.parquet(f"{folder}/{LOG}.parquet")
+    for query in (plans.streaming_event_type_counts, plans.live_hourly_revenue, plans.replay_event_log):
+        assert query(spark, folder).count() == 0
+    assert [r["count"] for r in plans.streaming_event_count(spark, folder).collect()] == [0]
+
+
+def test_counted_events_land_in_a_table_of_their_own(spark, landed):
+    _, target, _, rows = landed
+    got = {r.event_type: r["count"] for r in plans.streaming_event_type_counts(spark, data_dir("sf0.001")).collect()}
+    assert got == dict(Counter(r.event_type for r in rows))
+    assert landing.landed_events(spark, landing.LandingTarget(table="counted_events")).count() == len(rows)
+    assert landing.landed_events(spark, target).count() == len(rows)

@@ -4,22 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 # A string where a number is expected is not a number; NaN, Infinity and
 # single quotes make a value malformed.
 JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
-# White space JSON allows around a value.
-_BLANKS = " \t\n\r"
+_MARK = "_end_of_text"
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is exactly one JSON object, blanks aside.
+def json_objects(text: Column, schema: StructType) -> Column:
+    """An array with the text's one JSON object as a struct, or NULL unless it is exactly one object, blanks aside.
+
+    The struct has the fields of ``schema``.  Unknown fields are ignored.  Absent
+    fields, JSON null and values of another type are NULL, but a text field takes
+    any other value's JSON text.  Generators such as ``inline_outer`` read an array's object
+    once for all columns and filters that follow.
 
-    JSON functions stop after the first value, so text that follows it is
-    caught here: the text must be the only element of an array and also the
-    only field of an object, which no text with a stray bracket can be.
+    JSON functions stop after the first value and pass over what follows.  So the
+    text is parsed as the first of two array elements, and the second, which holds a hash of the
+    text, must be found where the text ends.
     """
-    trimmed = F.btrim(text, F.lit(_BLANKS))
-    element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    field = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1
-    return F.startswith(trimmed, F.lit("{")) & F.endswith(trimmed, F.lit("}")) & element & field
+    mark = F.xxhash64(text)
+    pair = F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":'), mark.cast("string"), F.lit("}]"))
+    parsed = F.from_json(pair, ArrayType(StructType([*schema.fields, StructField(_MARK, LongType())])), JSON_OPTIONS)
+    # Held in an array, so that the text is parsed once for the check and the result.
+    whole = F.filter(F.array(parsed), lambda p: (F.size(p) == 2) & (F.get(p, F.lit(1))[_MARK] == mark) & F.get(p, F.lit(0)).isNotNull())
+    return F.slice(F.get(whole, F.lit(0)), 1, 1)
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the text is exactly one JSON object, blanks aside."""
+    return json_objects(text, StructType([])).isNotNull()

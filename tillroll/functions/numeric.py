@@ -34,14 +34,26 @@ def coerce_numeric(c: Column, default: float | None = None) -> Column:
 
 
 def coerce_whole_number(c: Column) -> Column:
-    """Text to a bigint when it is a numeral with a whole value ('2.0' -> 2).
+    """Text to a bigint when it is a numeral with a whole value ('2.0' -> 2, '1e3' -> 1000).
 
-    The numeral is read as an exact decimal, so no value is rounded.  Fractions,
-    junk and values outside the bigint range give NULL.
+    Judged by the numeral's digits and exponent, so no value is rounded however
+    many digits it has.  Fractions, junk and values outside the bigint range give NULL.
     """
     text = strip_text(missing_to_null(c))
-    value = F.when(text.rlike(NUMERAL_PATTERN), text.try_cast("decimal(38,18)"))
-    return F.when(value == F.floor(value), value.try_cast("bigint"))
+    return F.when(text.rlike(r"^[+-]?[0-9]{1,18}$"), text.try_cast("bigint")).when(text.rlike(NUMERAL_PATTERN), _whole_value(text))
+
+
+def _whole_value(numeral: Column) -> Column:
+    whole = F.regexp_extract(numeral, r"^[+-]?([0-9]*)", 1)
+    fraction = F.regexp_extract(numeral, r"\.([0-9]*)", 1)
+    power = F.regexp_extract(numeral, r"[eE](.*)$", 1)
+    # The value is 0.digits times ten to the power of places; an exponent too large for a bigint has no places.
+    digits = F.rtrim(F.ltrim(F.concat(whole, fraction), F.lit("0")), F.lit("0"))
+    zeros = F.length(F.concat(whole, fraction)) - F.length(F.ltrim(F.concat(whole, fraction), F.lit("0")))
+    places = F.length(whole) - zeros + F.when(power == "", F.lit(0)).otherwise(power.try_cast("bigint"))
+    sign = F.when(F.startswith(numeral, F.lit("-")), "-").otherwise("")
+    value = F.concat(sign, F.rpad(digits, places.cast("int"), "0")).try_cast("bigint")
+    return F.when(digits == "", F.lit(0).cast("bigint")).when(places.between(F.length(digits), F.lit(19)), value)
 
 
 def cast_money(c: Column) -> Column:
@@ -68,6 +80,17 @@ def cast_quantity(c: Column) -> Column:
 def round_half_even_cents(x: Column) -> Column:
     """Round a double to two decimals judged on its exact binary value.
 
+    Below a billion, a hundredfold is off by far less than a thousandth of a cent, so only values
+    that near to half a cent need the exact arithmetic.
+    """
+    cents = x * 100
+    clear = (F.abs(x) < 1e9) & (F.abs(cents - F.floor(cents) - 0.5) > 1e-3)
+    return F.when(clear, F.rint(cents) / 100).otherwise(_round_exactly(x))
+
+
+def _round_exactly(x: Column) -> Column:
+    """``round_half_even_cents`` for any value.
+
     Ties (exactly representable half cents such as 0.125) go to the even cent,
     and a double such as 2.675, whose exact value lies just below the half
     cent, rounds down.  The double is split exactly into a 53-bit integer

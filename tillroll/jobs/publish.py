@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tillroll.functions.json import JSON_OPTIONS, is_json_object
+from tillroll.functions.json import json_objects
 from tillroll.sources.topic import publish_messages
 
 
@@ -16,10 +17,8 @@ def event_file_messages(spark: SparkSession, path: str) -> DataFrame:
     that isn't one JSON object, or that has no order id, fails the read.
     """
     line = F.col("value")
-    order_id = F.from_json(line, "order_id string", JSON_OPTIONS)["order_id"]
-    key = F.when(is_json_object(line) & order_id.isNotNull(), order_id).otherwise(
-        F.raise_error(F.concat(F.lit("not an event with an order id: "), F.substring(line, 1, 200)))
-    )
+    order_id = F.get(json_objects(line, StructType([StructField("order_id", StringType())])), F.lit(0))["order_id"]
+    key = F.coalesce(order_id, F.raise_error(F.concat(F.lit("not an event with an order id: "), F.substring(line, 1, 200))))
     return spark.read.text(path).select(
         key.cast("binary").alias("msg_key"), line.cast("binary").alias("msg_value"),
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),

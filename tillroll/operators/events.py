@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.json import JSON_OPTIONS, is_json_object
+from tillroll.functions.json import json_objects
 from tillroll.functions.numeric import cast_money
 from tillroll.functions.time import coerce_timestamp, format_iso_timestamp
-from tillroll.schemas import EVENT_WIRE, LANDED_EVENT_COLUMNS
+from tillroll.schemas import EVENT_WIRE
 
 # Fields that must be present for an event to land, in reporting order.
 REQUIRED_FIELDS = ("event_ts", "order_id", "event_type")
@@ -21,15 +21,16 @@ CONFORMED_COLUMNS = (
 def decode_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse each message value (UTF-8 JSON) into the six event fields.
 
-    The key is ignored.  Unknown fields are ignored, absent ones are NULL, a
-    JSON string where ``amount`` expects a number gives a NULL amount, and a
+    The key is ignored.  Unknown fields are ignored and absent ones are NULL.  A
+    text field that holds another value takes its JSON text, such as ``5``;
+    ``amount`` is NULL unless it holds a number that a double can hold.  A
     NULL, empty or malformed value gives NULL in all six fields.  Returns
     topic_partition, msg_offset, the ``keep`` columns and the fields.
     """
-    text = F.col("msg_value").cast("string")
-    parsed = F.when(is_json_object(text), F.from_json(text, EVENT_WIRE, {"mode": "PERMISSIVE", **JSON_OPTIONS})).alias("v")
-    return messages.select("topic_partition", "msg_offset", *keep, parsed).select(
-        "topic_partition", "msg_offset", *keep, *[F.col(f"v.{name}").alias(name) for name in EVENT_WIRE.names]
+    objects = json_objects(F.col("msg_value").cast("string"), EVENT_WIRE)
+    amount = F.when(F.abs("amount") < float("inf"), F.col("amount")).alias("amount")
+    return messages.select("topic_partition", "msg_offset", *keep, F.inline_outer(objects)).select(
+        "topic_partition", "msg_offset", *keep, *[amount if name == "amount" else name for name in EVENT_WIRE.names]
     )
 
 
@@ -58,13 +59,6 @@ def conform_events(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return typed.withColumn("violation", violation(*REQUIRED_FIELDS)).select(*CONFORMED_COLUMNS, *keep)
 
 
-def landed_rows(conformed: DataFrame) -> DataFrame:
-    """Rows that may land, in landing-table column order, stamped with the landing time."""
-    return conformed.where(F.col("violation").isNull()).select(
-        *[c for c in LANDED_EVENT_COLUMNS if c != "inserted_at"], F.current_timestamp().alias("inserted_at")
-    )
-
-
 def encode_events(landed: DataFrame) -> DataFrame:
     """Keyed messages: the order id as key, the event as a UTF-8 JSON value.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.time import format_iso_timestamp as iso_text
 from tillroll.operators import analysis, events, reports
@@ -69,13 +70,17 @@ def subscribe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/messages")
 
 
-def land_topic(spark: SparkSession, topic: str, label: str, table: str = "order_events") -> landing.LandingTarget:
-    """Land a whole topic into fresh landing tables named after ``table`` and wait until done."""
-    work = run_dir(spark, label)
+def start_landing(spark: SparkSession, topic: str, work: str, table: str) -> tuple[landing.LandingTarget, StreamingQuery]:
+    """Start to land a whole topic into fresh landing tables named after ``table``."""
     target = landing.LandingTarget(table=table)
     landing.create_landing_tables(spark, target, warehouse_dir(spark), replace=True)
     checkpoint = f"{work}/checkpoint"
-    query = landing.land_events(subscribe(spark, topic, "earliest", checkpoint), target, checkpoint)
+    return target, landing.land_events(subscribe(spark, topic, "earliest", checkpoint), target, checkpoint)
+
+
+def land_topic(spark: SparkSession, topic: str, label: str, table: str = "order_events") -> landing.LandingTarget:
+    """Land a whole topic into fresh landing tables named after ``table`` and wait until done."""
+    target, query = start_landing(spark, topic, run_dir(spark, label), table)
     query.awaitTermination()
     return target
 
@@ -127,34 +132,36 @@ def replay_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay_log(spark, table_path(tables_dir, LOG), REPLAY_PER_TRIGGER, work)
 
 
-def _streaming_counts(spark: SparkSession, tables_dir: str, label: str, build) -> DataFrame:
-    """Keep running counts as a stream over the log; the result is the counts once it is read.
+def _running_result(session: SparkSession, tables_dir: str, work: str, build) -> DataFrame:
+    """Keep the result of ``build`` as a stream over the log; returns it once the log is read.
 
     The stream keeps its counts in checkpointed state and writes a snapshot per
     micro-batch.
     """
-    work = run_dir(spark, label)
-    stream = subscribe(counts.counting_session(spark), table_path(tables_dir, LOG), "earliest", f"{work}/counts")
-    counts.start_counts(build(stream), f"{work}/snapshots", f"{work}/counts").awaitTermination()
-    return counts.latest_snapshot(spark, f"{work}/snapshots")
+    result = build(subscribe(session, table_path(tables_dir, LOG), "earliest", f"{work}/counts"))
+    counts.start_counts(result, f"{work}/snapshots", f"{work}/counts").awaitTermination()
+    return counts.latest_snapshot(session, f"{work}/snapshots", result.schema)
 
 
 def streaming_event_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-type counts kept by a stateful stream over the log, once it is read."""
-    return _streaming_counts(spark, tables_dir, "streaming_event_type_counts", counts.event_type_counts_stream)
+    """Per-type counts kept by a stateful stream over the log, which a second stream lands meanwhile."""
+    work = run_dir(spark, "streaming_event_type_counts")
+    _, landed = start_landing(spark, table_path(tables_dir, LOG), f"{work}/landing", "counted_events")
+    result = _running_result(counts.counting_session(spark), tables_dir, work, counts.event_type_counts_stream)
+    landed.awaitTermination()
+    return result
 
 
 def streaming_event_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The total count kept by a stateful stream over the log, once it is read."""
-    return _streaming_counts(spark, tables_dir, "streaming_event_count", counts.event_count_stream)
+    work = run_dir(spark, "streaming_event_count")
+    return _running_result(counts.counting_session(spark), tables_dir, work, counts.event_count_stream)
 
 
 def live_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments and revenue per hour, kept by a stateful stream that counts each payment once."""
     work = run_dir(spark, "live_hourly_revenue")
-    stream = subscribe(counts.payments_session(spark), table_path(tables_dir, LOG), "earliest", f"{work}/counts")
-    counts.start_counts(counts.hourly_revenue_stream(stream), f"{work}/snapshots", f"{work}/counts").awaitTermination()
-    return counts.latest_snapshot(spark, f"{work}/snapshots")
+    return _running_result(counts.payments_session(spark), tables_dir, work, counts.hourly_revenue_stream)
 
 
 def reconcile_orders_with_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.functions.json import JSON_OPTIONS, is_json_object
+from tillroll.functions.json import json_objects
 from tillroll.schemas import EVENT_WIRE
 
 
@@ -16,12 +16,10 @@ def write_jsonl(df: DataFrame, path: str) -> None:
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: StructType = EVENT_WIRE) -> DataFrame:
-    """Read JSON lines with a fixed schema; a line that is not one JSON object fails the read.
+    """Read JSON lines with a fixed schema; a line that is not one JSON object, an empty one too, fails the read.
 
-    Empty lines are passed over.
+    Every line is checked, also where no column is needed, as in a count.
     """
     line = F.col("value")
-    parsed = F.when(
-        is_json_object(line), F.from_json(line, schema, {"mode": "FAILFAST", **JSON_OPTIONS})
-    ).otherwise(F.raise_error(F.concat(F.lit("not a JSON object: "), F.substring(line, 1, 200))))
-    return spark.read.text(path).where(F.trim(line) != "").select(parsed.alias("v")).select("v.*")
+    broken = F.raise_error(F.concat(F.lit("not a JSON object: "), F.substring(line, 1, 200)))
+    return spark.read.text(path).select(F.inline(F.coalesce(json_objects(line, schema), broken))).select(*schema.names)

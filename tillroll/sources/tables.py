@@ -15,22 +15,26 @@ SPREAD_KEYS = {
 }
 
 
+# A scan of fewer tasks is small, but may be uneven: a file's parts can all lie in one row group.
+SMALL_SCAN_TASKS = 8
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-distribute over all cores an input that a single task would scan.
+    """Hash-distribute over all cores an input that very few tasks would scan.
 
     Small inputs stored as one file with one row group are read by one task;
     the per-row parsing that follows would then run on one core.  Inputs that
-    scan in several tasks are returned unchanged, so no shuffle is added at
+    scan in ``SMALL_SCAN_TASKS`` or more are returned unchanged, so no shuffle is added at
     scale.  Hashing on keys keeps task retries deterministic.
     """
     context = spark_context(df.sparkSession)
     if context is None:
         return df  # task counts are not visible to a Spark Connect client
-    return df.repartition(context.defaultParallelism, *keys) if df.rdd.getNumPartitions() == 1 else df
+    return df.repartition(context.defaultParallelism, *keys) if df.rdd.getNumPartitions() < SMALL_SCAN_TASKS else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

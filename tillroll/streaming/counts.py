@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tillroll.functions.numeric import MONEY_SUM_TYPE
 from tillroll.functions.text import strip_text
@@ -102,8 +103,8 @@ def hourly_revenue_stream(messages: DataFrame) -> DataFrame:
     )
 
 
-def latest_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
-    """The snapshot written by the latest micro-batch, without its batch id."""
-    snapshots = spark.read.parquet(snapshot_path)
+def latest_snapshot(spark: SparkSession, snapshot_path: str, schema: StructType) -> DataFrame:
+    """The snapshot written by the latest micro-batch, without its batch id; empty if none had rows."""
+    snapshots = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(snapshot_path)
     latest = snapshots.agg(F.max("batch_id").alias("batch_id"))
     return snapshots.join(latest, "batch_id").drop("batch_id")
