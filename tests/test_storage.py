@@ -16,8 +16,9 @@ from tillroll.functions.numeric import coerce_whole_number, line_amount
 from tillroll.jobs import batch
 from tillroll.operators.generate import generate_order_events
 from tillroll.operators.reports import customer_order_history, order_total_mismatch
-from tillroll.plans import events, marts
+from tillroll.plans import events, flow, marts
 from tillroll.session import run_dir, warehouse_dir
+from tillroll.sources import warehouse
 from tillroll.sources.jsonl import read_jsonl
 from tillroll.sources.tables import read_extracts
 
@@ -34,13 +35,13 @@ def run_job(*args: str) -> str:
 
 def test_each_job_continues_from_what_earlier_processes_stored(spark):
     work = run_dir(spark, "test-processes")
-    warehouse = f"{work}/warehouse"
+    root = f"{work}/warehouse"
     batch.stage_raw_extracts(spark, read_extracts(spark, data_dir("sf0.001")), f"{work}/lake").collect()
-    run_job("load", "--lake", f"{work}/lake", "--warehouse", warehouse)
-    assert "unique_fct_orders_order_id" in run_job("build", "--warehouse", warehouse)
-    land = ("land", "--topic", f"{data_dir('sf0.001')}/order_event_log.parquet", "--checkpoint", f"{work}/cp", "--warehouse", warehouse)
+    run_job("load", "--lake", f"{work}/lake", "--warehouse", root)
+    assert "unique_fct_orders_order_id" in run_job("build", "--warehouse", root)
+    land = ("land", "--topic", f"{data_dir('sf0.001')}/order_event_log.parquet", "--checkpoint", f"{work}/cp", "--warehouse", root)
     assert run_job(*land) == run_job(*land)  # the second finds the first one's batches and adds none
-    report = run_job("report", "--warehouse", warehouse)
+    report = run_job("report", "--warehouse", root)
     assert "top_customers" in report and "event_type_counts" in report and "PLACED" in report
 
 
@@ -136,3 +137,53 @@ def test_reports_on_unknown_customers_and_orders_without_lines(spark):
     history = customer_order_history(fct, customers).collect()
     assert [(r["customer_id"], r["orders"], float(r["revenue"])) for r in history] == [("C_1", 2, 5.0)]
     assert [(r["order_id"], float(r["difference"])) for r in order_total_mismatch(fct).collect()] == [("O_1", 5.0)]
+
+
+def test_tables_loaded_together_change_together(spark, monkeypatch):
+    root = f"{run_dir(spark, 'test-together')}/warehouse"
+    warehouse.ensure_namespace(spark, "together", root)
+    names = ("together.a", "together.b")
+
+    def load(n):
+        warehouse.replace_tables({name: spark.range(n) for name in names}, root)
+
+    def seen():
+        return [df.count() for df in warehouse.warehouse_scan(spark, root, *names).values()]
+
+    record, moments = warehouse.record_versions, []
+
+    def observed(*args, **kwargs):
+        moments.append(seen())  # both new versions are written, none is in the log
+        record(*args, **kwargs)
+        moments.append(seen())  # the catalog still points at the old ones
+
+    load(3)
+    monkeypatch.setattr(warehouse, "record_versions", observed)
+    load(5)
+    assert moments == [[3, 3], [5, 5]]
+
+
+def test_only_old_versions_of_this_run_are_deleted(spark, monkeypatch):
+    root = f"{run_dir(spark, 'test-expiry')}/warehouse"
+    warehouse.ensure_namespace(spark, "expiry", root)
+
+    def left():
+        return sorted((r["version"], spark.read.parquet(r["location"]).count()) for r in warehouse.table_versions(spark, root).collect())
+
+    places = [warehouse.replace_table(spark.range(n), "expiry.t", root) for n in range(1, 6)]
+    warehouse.create_view(spark, "expiry.v", "SELECT count(*) AS n FROM expiry.t")
+    monkeypatch.setattr(warehouse, "_written", set(places[1:]))  # as if another process had made the first one
+    for _ in range(2):
+        warehouse.expire_versions(spark, root, ["expiry.t"], 2)
+        assert left() == [(1, 1), (4, 4), (5, 5)] and spark.table("expiry.v").first()["n"] == 5
+    assert [os.path.exists(p.removeprefix("file:")) for p in places] == [True, False, False, True, True]
+    assert warehouse.replace_table(spark.range(6), "expiry.t", root) and left()[-1] == (6, 6)
+    with pytest.raises(ValueError):
+        warehouse.expire_versions(spark, root, ["expiry.t"], 0)
+
+
+def test_four_loads_leave_two_versions(spark):
+    tables = data_dir("sf0.001")
+    rows = {(r["table_name"], r["version"]): r["rows"] for r in flow.expire_table_versions(spark, tables).collect()}
+    counts = {name: df.count() for name, df in read_extracts(spark, tables).items()}
+    assert rows == {(name, version): n for name, n in counts.items() for version in (3, 4)}

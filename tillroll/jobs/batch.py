@@ -7,8 +7,10 @@ so running the flow twice over the same extracts leaves identical tables.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tillroll.operators.cleaning import clean_customers, clean_order_items, clean_orders
@@ -20,7 +22,9 @@ from tillroll.sources.csv import read_csv
 from tillroll.sources.lake import publish_copies, row_counts
 from tillroll.sources.parquet import read_parquet, write_parquet_millis
 from tillroll.session import run_together
-from tillroll.sources.warehouse import attach_tables, create_view, ensure_namespace, replace_table
+from tillroll.sources.warehouse import (
+    attach_tables, create_view, ensure_namespace, expire_versions, replace_table, replace_tables, table_versions,
+)
 
 STAGED_NAMES = ("customers", "orders", "order_items")
 CLEANERS = {"customers": clean_customers, "orders": clean_orders, "order_items": clean_order_items}
@@ -79,20 +83,31 @@ def stage_files(spark: SparkSession, raw_dir: str, lake_root: str, store_root: s
 def load_raw_tables(
     spark: SparkSession, lake_root: str, warehouse: Warehouse, names: tuple[str, ...] = STAGED_NAMES
 ) -> DataFrame:
-    """Replace the raw warehouse tables with the staged lake tables.
+    """Replace the raw warehouse tables with the staged lake tables, all at once.
 
     Staged tables are read with their declared schemas and bound by column
     name.  Returns (table_name, rows) per raw table.
     """
     ensure_namespace(spark, warehouse.raw, warehouse.root)
-
-    def load(name: str) -> str:
-        schema = STAGED[name]
-        staged = read_parquet(spark, staged_path(lake_root, name), schema).select(*schema.names)
-        return replace_table(staged, f"{warehouse.raw}.{name}", warehouse.root)
-
-    locations = run_together({name: (lambda n=name: load(n)) for name in names})
-    return row_counts(spark, locations)
+    staged = {
+        f"{warehouse.raw}.{name}": read_parquet(spark, staged_path(lake_root, name), STAGED[name]).select(*STAGED[name].names) for name in names
+    }
+    locations = replace_tables(staged, warehouse.root)
+    return row_counts(spark, {name: locations[f"{warehouse.raw}.{name}"] for name in names})
+
+
+def expire_raw_versions(spark: SparkSession, warehouse: Warehouse, keep: int = 2) -> DataFrame:
+    """Delete all but the newest ``keep`` versions of the raw tables; returns (table_name, version, rows) of those left."""
+    names = [f"{warehouse.raw}.{name}" for name in STAGED_NAMES]
+    expire_versions(spark, warehouse.root, names, keep)
+    left = {(r["name"], r["version"]): r["location"] for r in table_versions(spark, warehouse.root).collect() if r["name"] in names}
+    counts = [
+        spark.read.parquet(location).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name.split(".")[1]).alias("table_name"), F.lit(version).cast("bigint").alias("version"), "rows"
+        )
+        for (name, version), location in sorted(left.items())
+    ]
+    return reduce(DataFrame.union, counts)
 
 
 def create_staging_views(spark: SparkSession, warehouse: Warehouse, models=tuple(STAGING_MODELS)) -> None:
@@ -118,15 +133,10 @@ def build_marts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     create_staging_views(spark, warehouse)
     stg = {model: spark.table(f"{warehouse.raw}.{model}") for model in STAGING_MODELS}
     mart = f"{warehouse.mart}."
-    built = run_together({
-        "dim_customers": lambda: replace_table(
-            dim_customers(stg["stg_customers"]), mart + "dim_customers", warehouse.root
-        ),
-        "fct_orders": lambda: replace_table(
-            fct_orders(stg["stg_orders"], stg["stg_order_items"]), mart + "fct_orders", warehouse.root
-        ),
-    })
-    tables = {name: spark.read.parquet(location) for name, location in built.items()}
+    built = replace_tables({
+        mart + "dim_customers": dim_customers(stg["stg_customers"]), mart + "fct_orders": fct_orders(stg["stg_orders"], stg["stg_order_items"]),
+    }, warehouse.root)
+    tables = {name.removeprefix(mart): spark.read.parquet(location) for name, location in built.items()}
     first = [c for c in MART_CHECKS if c.table in tables]
     counts = _failure_counts(spark, first, tables)
     gate_open = all(counts[c.name] == 0 for c in first if c.table == "fct_orders")

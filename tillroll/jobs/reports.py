@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.batch import Warehouse
 from tillroll.operators import reports
-from tillroll.sources.warehouse import attach_tables, current_version
+from tillroll.sources.warehouse import current_versions, warehouse_scan
 from tillroll.streaming.landing import LandingTarget, landed_events, create_landing_tables
 
 
@@ -15,15 +15,14 @@ def warehouse_reports(
 ) -> dict[str, DataFrame]:
     """The latest 14 days of revenue, the top 20 customers and, with a landing
     target, landed events per type, all read from the stored tables."""
-    attach_tables(spark, warehouse.root, *[f"{warehouse.mart}.{t}" for t in ("dim_customers", "fct_orders", "fct_revenue_daily")])
-    if landing is not None and current_version(spark, landing.landed, warehouse.root):
+    names = {t: f"{warehouse.mart}.{t}" for t in ("dim_customers", "fct_orders", "fct_revenue_daily")}
+    marts = warehouse_scan(spark, warehouse.root, *names.values())
+    if landing is not None and current_versions(spark, warehouse.root, landing.landed):
         create_landing_tables(spark, landing, warehouse.root)
-    fct = spark.table(f"{warehouse.mart}.fct_orders")
-    dim = spark.table(f"{warehouse.mart}.dim_customers")
-    out = {"top_customers": reports.top_customers(reports.customer_revenue(fct, dim))}
-    daily = f"{warehouse.mart}.fct_revenue_daily"
-    if spark.catalog.tableExists(daily):
-        out["recent_daily_revenue"] = reports.recent_daily_revenue(spark.table(daily))
+    revenue = reports.customer_revenue(marts[names["fct_orders"]], marts[names["dim_customers"]])
+    out = {"top_customers": reports.top_customers(revenue)}
+    if names["fct_revenue_daily"] in marts:
+        out["recent_daily_revenue"] = reports.recent_daily_revenue(marts[names["fct_revenue_daily"]])
     if landing is not None and spark.catalog.tableExists(landing.landed):
         out["event_type_counts"] = reports.event_type_counts(landed_events(spark, landing))
     return out

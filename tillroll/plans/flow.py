@@ -43,6 +43,16 @@ def load_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch.load_raw_tables(spark, lake, batch.Warehouse(warehouse_dir(spark)))
 
 
+def expire_table_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The versions of the raw tables that are left after four loads, with their rows."""
+    lake, _ = _roots(spark, "expire_table_versions")
+    warehouse = batch.Warehouse(run_dir(spark, "expiring_warehouse"))
+    batch.stage_raw_extracts(spark, read_extracts(spark, tables_dir), lake).collect()
+    for _ in range(4):
+        batch.load_raw_tables(spark, lake, warehouse).collect()
+    return batch.expire_raw_versions(spark, warehouse)
+
+
 def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check results of building the marts over freshly loaded raw tables."""
     lake, store = _roots(spark, "build_marts")

@@ -18,10 +18,10 @@ from tillroll.operators import analysis, marts, quality, reports, staging
 from tillroll.operators.audit import audit_extracts
 from tillroll.operators.joins import find_hot_keys
 from tillroll.operators.cleaning import clean_customers, clean_order_items, clean_orders
-from tillroll.session import run_dir, run_together, warehouse_dir
+from tillroll.session import run_dir, warehouse_dir
 from tillroll.sources.parquet import write_parquet
 from tillroll.sources.tables import read_extracts, read_table
-from tillroll.sources.warehouse import ensure_namespace, replace_table
+from tillroll.sources.warehouse import ensure_namespace, replace_table, replace_tables
 
 MART_NAMES = ("dim_customers", "fct_orders", "fct_revenue_daily")
 
@@ -101,11 +101,9 @@ def stored_marts(spark: SparkSession, tables_dir: str, names=MART_NAMES) -> dict
         "dim_customers": lambda: marts.dim_customers(stg["stg_customers"]),
         "fct_orders": lambda: marts.fct_orders(stg["stg_orders"], stg["stg_order_items"]),
     }
-    locations = run_together({
-        name: (lambda n=name: replace_table(builders[n](), f"{warehouse.mart}.{n}", warehouse.root))
-        for name in builders if name in wanted
-    })
-    built = {name: spark.read.parquet(location) for name, location in locations.items()}
+    prefix = f"{warehouse.mart}."
+    locations = replace_tables({prefix + name: build() for name, build in builders.items() if name in wanted}, warehouse.root)
+    built = {name.removeprefix(prefix): spark.read.parquet(location) for name, location in locations.items()}
     if "fct_revenue_daily" in wanted:
         daily = marts.fct_revenue_daily(built["fct_orders"])
         location = replace_table(daily, f"{warehouse.mart}.fct_revenue_daily", warehouse.root)

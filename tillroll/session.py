@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-import time
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
@@ -42,7 +42,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_stamp() -> str:
     """A unique, time-ordered name for one run's output."""
-    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
 def run_dir(spark: SparkSession, label: str) -> str:

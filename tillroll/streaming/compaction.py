@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.time import start_of_utc_day
 from tillroll.session import new_stamp
 from tillroll.sources.parquet import write_parquet
-from tillroll.sources.warehouse import record_version
+from tillroll.sources.warehouse import record_versions
 from tillroll.streaming.landing import LandingTarget, create_landing_tables, landed_partitions, merged_through
 
 ROWS_PER_FILE = 1_000_000
@@ -52,7 +52,7 @@ def compact_landing(spark: SparkSession, target: LandingTarget, root: str, rows_
     location = f"{root}/{target.landed.replace('.', '/')}/{new_stamp()}"
     newest = max(*batches, merged_through(spark, target))
     write_parquet(merged, f"{location}/batch_id={-newest - 1}")
-    record_version(spark, target.landed, root, location)
+    record_versions(spark, root, {target.landed: location})
     spark.sql(f"DROP TABLE {target.landed}")
     create_landing_tables(spark, target, root)
 

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.operators.events import conform_events, decode_events
 from tillroll.schemas import LANDED_EVENT_COLUMNS, QUARANTINE_COLUMNS
 from tillroll.sources.tables import spread
-from tillroll.sources.warehouse import current_version, ensure_namespace, record_version
+from tillroll.sources.warehouse import current_versions, ensure_namespace, record_versions
 
 LANDED_DDL = (
     "event_ts TIMESTAMP, order_id STRING, event_type STRING, amount DECIMAL(12,2), "
@@ -63,18 +63,18 @@ def create_landing_tables(spark: SparkSession, target: LandingTarget, root: str,
     only drops the catalog entries; earlier data folders stay.
     """
     ensure_namespace(spark, target.namespace, root)
-    found = []
-    for name, ddl in ((target.landed, LANDED_DDL), (target.quarantine, QUARANTINE_DDL), (target.batch_log, BATCH_LOG_DDL)):
-        if replace:
+    tables = {target.landed: LANDED_DDL, target.quarantine: QUARANTINE_DDL, target.batch_log: BATCH_LOG_DDL}
+    known = {} if replace else current_versions(spark, root, *tables)
+    fresh = {name: f"{root}/{name.replace('.', '/')}/{uuid.uuid4().hex}" for name in tables if name not in known}
+    if fresh:
+        record_versions(spark, root, fresh)
+    if replace:
+        for name in tables:
             spark.sql(f"DROP TABLE IF EXISTS {name}")
-        known = None if replace else current_version(spark, name, root)
-        location = known or f"{root}/{name.replace('.', '/')}/{uuid.uuid4().hex}"
-        if known is None:
-            record_version(spark, name, root, location)
-        elif not spark.catalog.tableExists(name):
-            found.append(name)
+    found = [name for name in known if not spark.catalog.tableExists(name)]
+    for name, location in {**known, **fresh}.items():
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet PARTITIONED BY (batch_id) LOCATION '{location}'"
+            f"CREATE TABLE IF NOT EXISTS {name} ({tables[name]}) USING parquet PARTITIONED BY (batch_id) LOCATION '{location}'"
         )
     for name in found:  # batches that earlier processes landed
         spark.sql(f"MSCK REPAIR TABLE {name}")
