@@ -102,7 +102,7 @@ def conversation_digests(segments: DataFrame, template: Template = CHAT) -> Data
         role = None
         for batch in batches:
             for conv, text, loss, accepted in zip(batch["conv_id"], batch["text"], batch["loss"], batch["accepted"]):
-                conv = None if pd.isna(conv) else int(conv)
+                conv = None if conv is None else int(conv)
                 if state is None or conv != key:
                     if state is not None:
                         finish()
@@ -125,7 +125,8 @@ def conversation_digests(segments: DataFrame, template: Template = CHAT) -> Data
             yield pd.DataFrame(done, columns=columns).astype({"conv_id": "Int64"})
 
     ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    return ordered.select("conv_id", "text", "loss", "accepted").mapInPandas(
+    # As text, since a NULL among them would turn integers into floats.
+    return ordered.select(F.col("conv_id").cast("string"), "text", "loss", "accepted").mapInPandas(
         digest,
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, accepted boolean",
     )

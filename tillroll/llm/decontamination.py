@@ -20,8 +20,11 @@ WINDOW = 8
 MIN_SHARE = 0.5
 # Benchmark windows up to which their table is sent to every executor: some 200 MB.
 MAX_BROADCAST_WINDOWS = 5_000_000
+# Ids of documents up to which the same is done with them.
+MAX_BROADCAST_IDS = 5_000_000
 
 NUMBER, UNIT, NAME = "0", "1", "2"
+STOP = "."
 # Words that count as a unit right after a number.
 UNITS = (
     "mm cm m km in ft yd mi mg g kg lb oz ml l ms s min h hr percent degrees "
@@ -61,34 +64,43 @@ def template_windows(text: Column, window: int) -> Column:
     return let(template_words(text), hashes)
 
 
-def exact_windows(text: Column, lengths: list[int]) -> Column:
-    """Hashes of all windows of these numbers of ``raw_words``, in lower case."""
+def bounded_words(text: Column) -> Column:
+    """``raw_words`` in lower case with a stop before, between and after sentences and lines."""
+    tokens = F.regexp_extract_all(F.concat(F.lit("."), F.coalesce(text, F.lit("")), F.lit(".")), F.lit(rf"{_WORDS}|[.!?…。！？:;\n]"), 0)
+    stops = F.transform(tokens, lambda t: F.when(t.rlike(r"[\p{L}\p{N}]"), F.lower(t)).otherwise(STOP))
+    return let(stops, lambda ts: F.filter(ts, lambda t, i: (t != STOP) | (i == 0) | (F.get(ts, i - 1) != STOP)))
 
-    def of_length(words: Column, n: int) -> Column:
-        windows = F.transform(F.sequence(F.lit(1), F.size(words) - n + 1), lambda i: F.xxhash64(F.slice(words, i, n)))
-        return F.when(F.size(words) >= n, windows).otherwise(F.array().cast("array<bigint>"))
 
-    def hashes(words: Column) -> Column:
-        return F.flatten(F.array(*[of_length(words, n) for n in lengths]))
-
-    return let(F.transform(raw_words(text), lambda w: F.lower(w)), hashes)
+def word_windows(words: Column, n: int) -> Column:
+    """Hashes of all windows of ``n`` words; none if there are fewer."""
+    windows = F.transform(F.sequence(F.lit(1), F.size(words) - n + 1), lambda i: F.xxhash64(F.slice(words, i, n)))
+    return F.when(F.size(words) >= n, windows).otherwise(F.array().cast("array<bigint>"))
 
 
 def exact_matches(docs: DataFrame, benchmark: DataFrame, window: int, min_share: float) -> DataFrame | None:
-    """``contaminated`` for the items that have no template window; None if there are none."""
-    has_template = F.exists(template_windows(F.col("text"), window), lambda h: h.isNotNull())
-    plain = benchmark.where(F.col("item_id").isNotNull() & ~F.coalesce(has_template, F.lit(False))).select(
-        "item_id", "text", F.least(F.size(raw_words(F.col("text"))), F.lit(window)).alias("length")
-    ).where("length > 0")
+    """``contaminated`` for the items that have no template window; None if there are none.
+
+    Long ones are found by their windows.  Shorter ones count only as whole
+    sentences or lines, since their words alone may occur anywhere.
+    """
+    text = F.col("text")
+    has_template = F.exists(template_windows(text, window), lambda h: h.isNotNull())
+    words = F.size(raw_words(text))
+    length = F.when(words >= window, window).otherwise(-F.size(bounded_words(text)))  # negative: of bounded words
+    plain = benchmark.where(F.col("item_id").isNotNull() & ~F.coalesce(has_template, F.lit(False)) & (words > 0)).select("item_id", "text", length.alias("length"))
     lengths = sorted(r["length"] for r in plain.select("length").distinct().collect())
     if not lengths:
         return None
-    by_length = F.coalesce(*[F.when(F.col("length") == n, exact_windows(F.col("text"), [n])) for n in lengths])
-    items = plain.select("item_id", F.explode(by_length).alias("hash")).distinct()
+
+    def hashes(n: int) -> Column:
+        words = bounded_words(text) if n < 0 else F.transform(raw_words(text), lambda w: F.lower(w))
+        return let(words, lambda ws: word_windows(ws, abs(n)))
+
+    items = plain.select("item_id", F.explode(F.coalesce(*[F.when(F.col("length") == n, hashes(n)) for n in lengths])).alias("hash")).distinct()
     sizes = items.groupBy("item_id").agg(F.count(F.lit(1)).alias("item_windows"))
     if items.count() <= MAX_BROADCAST_WINDOWS:
         items = F.broadcast(items)
-    windows = docs.where("doc_id IS NOT NULL").select("doc_id", F.explode(F.array_distinct(exact_windows(F.col("text"), lengths))).alias("hash"))
+    windows = docs.where("doc_id IS NOT NULL").select("doc_id", F.explode(F.array_distinct(F.flatten(F.array(*[hashes(n) for n in lengths])))).alias("hash"))
     met = windows.join(items, "hash").groupBy("doc_id", "item_id").agg(F.countDistinct("hash").alias("windows")).join(sizes, "item_id")
     return met.select("doc_id", "item_id", "windows", (F.col("windows") / F.col("item_windows")).alias("share")).where(F.col("share") >= min_share)
 
@@ -114,7 +126,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, mi
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  ``share`` is
     that of the item's windows found in the document.  An item of fewer than
-    ``window`` words is one window, so it must occur word for word.  NULL or
+    ``window`` words is one window and must be a whole sentence or line of the document.  NULL or
     empty texts match nothing, nor do rows without an id.
     """
     items = benchmark.where("item_id IS NOT NULL").select("item_id", F.posexplode_outer(template_windows(F.col("text"), window)).alias("item_at", "hash"))
@@ -139,10 +151,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, mi
     ).groupBy("doc_id", "item_id", "windows", "share", "item_windows", "stretch").agg(
         F.collect_list("meet").alias("meets"), F.mode("meet.shift", True).alias("best")
     ).where(F.size(F.array_distinct("meets.item_at")) >= min_share * F.col("item_windows"))
-    copies = copies.groupBy("doc_id", "item_id", "windows", "share").agg(F.collect_list(F.struct("meets", "best")).alias("copies"))
+    copies = copies.groupBy("doc_id", "item_id", "windows", "share").agg(F.collect_list(F.struct("meets", "best")).alias("copies")).checkpoint()
 
-    # Only the documents that remain are read word by word again.
-    placed = docs.select("doc_id", "text").join(copies, "doc_id").join(
+    # Only the documents that remain are read word by word again, and only their texts are shuffled.
+    texts, held = docs.select("doc_id", "text"), copies.select("doc_id").distinct()
+    if held.count() <= MAX_BROADCAST_IDS:
+        texts = texts.join(F.broadcast(held), "doc_id", "left_semi")
+    placed = texts.join(copies, "doc_id").join(
         benchmark.select("item_id", F.col("text").alias("item_text")), "item_id"
     )
     texts = F.struct(

@@ -1,9 +1,8 @@
 """Line-first quality rules: clean lines first, then reject documents that lose too much text.
 
 Each line is judged by itself: does it end like a sentence, is it a menu, is it
-boilerplate, is it made of symbols or shouting?  Failing lines are removed, of long
-ones only the failing sentences, and a document of which too little is left is
-rejected.  Everything is built from
+boilerplate, is it made of symbols or shouting?  Of a line that fails, the failing
+sentences are removed, and a document of which too little is left is rejected.  Everything is built from
 DataFrame functions and runs inside the JVM, one document at a time.
 """
 
@@ -20,8 +19,6 @@ SYMBOLS = "#*$%&|<>"
 ENDS_SENTENCE = r"""[.!?…。！？:;]["'”’»)\]]*\s*$"""
 # The place between two sentences.
 SENTENCE_BREAK = r"""(?<=[.!?…]["'”’»)\]]{0,3}\s{1,3})(?=\S)|(?<=[。！？]["'”’»)\]]{0,3})(?!["'”’»)\]\s。！？])"""
-# Characters from which a line is judged sentence by sentence; the shortest texts that count have about as many.
-LONG_LINE = 200
 # Three or more short items between separators.
 MENU = r"(?:[|»›•·>]\s*[^|»›•·>]{1,40}){2}"
 BOILERPLATE = (
@@ -74,12 +71,12 @@ def line_passes(line: Column) -> Column:
 
 
 def clean_lines(text: Column) -> Column:
-    """The text without the lines, and the sentences of long lines, that fail; empty lines stay."""
+    """The text without the sentences that fail in lines that fail; empty lines stay."""
 
     def clean(line: Column) -> Column:
         sentences = F.filter(F.split(line, SENTENCE_BREAK), line_passes)
-        return F.when(~line.rlike(NOT_SPACE) | line_passes(line), line).when(
-            F.length(line) >= LONG_LINE, let(sentences, lambda kept: F.when(F.size(kept) > 0, F.array_join(kept, "")))
+        return F.when(~line.rlike(NOT_SPACE) | line_passes(line), line).otherwise(
+            let(sentences, lambda kept: F.when(F.size(kept) > 0, F.array_join(kept, "")))
         )
 
     # Lines of which nothing is left are NULL, which joining leaves out.

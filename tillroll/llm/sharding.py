@@ -80,8 +80,10 @@ def shard_by_bytes(rows: DataFrame, shards: int = 8, tolerance: float = 0.001) -
     ``rows`` needs doc_id, ``size`` and ``text_hash``; it is read several times,
     so it should be stored.  Rows with one text_hash lie side by side and share a
     shard unless its boundary falls among them.  Rows without a doc_id come
-    first among their equals; rows equal in both stay together.
+    first among their equals; rows equal in both stay together.  Columns of ``rows``
+    named ``shard`` or ``slot`` are replaced.
     """
+    rows = rows.drop("shard", "slot")
     keyed = rows.withColumns({
         "_hash": F.coalesce("text_hash", F.lit(0).cast("long")), "_tie": F.coalesce("doc_id", F.lit(-_HALF).cast("long"))
     })

@@ -210,6 +210,18 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 3, parts: int = 3)
     return groups.where(F.col("held") & (F.size("prints") > 1)).select(F.explode(link("prints")).alias("edge")).select("edge.a", "edge.b")
 
 
+def _grouped(docs: DataFrame, shingle: int, max_distance: int) -> DataFrame:
+    """(doc_id, text_hash, print, component, component_id) per row; ``component`` names the group by a fingerprint."""
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint(F.col("text"), shingle).alias("print")).checkpoint()
+    distinct = rows.groupBy("print").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    nodes = connected_components(fingerprint_links(distinct, max_distance))
+    named = distinct.join(nodes, distinct["print"] == nodes["node"], "left").select(
+        "print", "first_id", F.coalesce("component", "print").alias("component")
+    )
+    least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return rows.join(named.join(least, "component").select("print", "component", "component_id"), "print")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int = 3) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -218,15 +230,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int =
     empty text has fingerprint zero and is linked like any other.  Repeated rows
     stay; a NULL doc_id names no component.  Other columns are ignored.
     """
-    rows = docs.select(F.col("doc_id"), fingerprint(F.col("text"), shingle).alias("print")).checkpoint()
-    distinct = rows.groupBy("print").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    nodes = connected_components(fingerprint_links(distinct, max_distance))
-    named = distinct.join(nodes, distinct["print"] == nodes["node"], "left").select(
-        "print", "first_id", F.coalesce("component", "print").alias("component")
-    )
-    least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = named.join(least, "component").select("print", "component_id")
-    return rows.join(groups, "print").select(
+    return _grouped(docs, shingle, max_distance).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -234,11 +238,14 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int =
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_distance: int = 3) -> DataFrame:
     """The rows of ``docs`` without near duplicates: the smallest doc_id of each group stays, once.
 
-    Rows without a doc_id stay as they are.
+    Different texts under one doc_id are judged apart.  Rows without a doc_id
+    stay as they are.
     """
-    groups = near_duplicate_groups(docs, shingle, max_distance)
-    extra = groups.where("doc_id > component_id").select("doc_id").distinct()
-    once = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    kept = docs.join(extra, "doc_id", "left_anti")
-    named = kept.where("doc_id IS NOT NULL").withColumn("_copy", F.row_number().over(once)).where("_copy = 1").drop("_copy")
-    return named.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    groups = _grouped(docs, shingle, max_distance).where("doc_id IS NOT NULL")
+    first = groups.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    row = F.struct("doc_id", "text_hash")
+    extra = groups.join(first, "component").where(row != F.col("first")).select("doc_id", F.col("text_hash").alias("_text")).distinct()
+    named = docs.where("doc_id IS NOT NULL").withColumn("_text", F.xxhash64("text"))
+    once = Window.partitionBy("doc_id", "_text").orderBy("_text")
+    kept = named.join(extra, ["doc_id", "_text"], "left_anti").withColumn("_copy", F.row_number().over(once)).where("_copy = 1")
+    return kept.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))

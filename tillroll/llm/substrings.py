@@ -65,7 +65,7 @@ def _later(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
 
 def _slices(batch: pd.DataFrame):
     """The batch in slices of a bounded number of characters, or single texts."""
-    part = (batch["size"].cumsum() // SLICE_CHARS).to_numpy()
+    part = (batch["text"].str.len().cumsum() // SLICE_CHARS).to_numpy()
     for start, end in zip(_runs(part), np.r_[_runs(part)[1:], len(part)]):
         yield batch.iloc[start:end]
 
@@ -75,7 +75,7 @@ def _deal(window: int, buckets: int):
 
     def deal(batches):
         for batch in (part for whole in batches for part in _slices(whole)):
-            ids, sizes = batch["doc_id"].to_numpy(np.int64), batch["size"].to_numpy(np.int64)
+            ids, texts = batch["doc_id"].to_numpy(np.int64), batch["text_hash"].to_numpy(np.int64)
             each = [window_hashes(t, window) for t in batch["text"]]
             ends = np.cumsum([len(h) for h in each])
             if not ends[-1]:
@@ -83,7 +83,7 @@ def _deal(window: int, buckets: int):
             hashes, doc = np.concatenate(each), np.repeat(np.arange(len(ids)), np.diff(ends, prepend=0))
             late = _later(hashes, ids[doc])
             rows = [
-                (int(d) % buckets, -1, b"", b"", ids[d : d + 1], sizes[d : d + 1], [0], np.packbits(late[ends[d] - len(each[d]) : ends[d]]).tobytes())
+                (int(d) % buckets, -1, b"", b"", ids[d : d + 1], texts[d : d + 1], [0], np.packbits(late[ends[d] - len(each[d]) : ends[d]]).tobytes())
                 for d in np.unique(doc[late])
             ]
             bucket = (hashes % np.uint64(buckets)).astype(np.int64)
@@ -92,8 +92,8 @@ def _deal(window: int, buckets: int):
                 starts, k = _runs(doc[part]), int(bucket[part[0]])
                 docs, sent = doc[part][starts], ~late[part]
                 counts = np.diff(starts, append=len(part))
-                rows.append((k, k, hashes[part[sent]].tobytes(), np.packbits(sent).tobytes(), ids[docs], sizes[docs], counts, b""))
-            yield pd.DataFrame(rows, columns=["to", "bucket", "hashes", "sent", "ids", "sizes", "counts", "marks"])
+                rows.append((k, k, hashes[part[sent]].tobytes(), np.packbits(sent).tobytes(), ids[docs], texts[docs], counts, b""))
+            yield pd.DataFrame(rows, columns=["to", "bucket", "hashes", "sent", "ids", "texts", "counts", "marks"])
 
     return deal
 
@@ -101,9 +101,9 @@ def _deal(window: int, buckets: int):
 def _settle(rows: pd.DataFrame) -> pd.DataFrame:
     """All rows of one bucket: mark the windows that a smaller document has too."""
     early, rest = rows[rows["bucket"] < 0], rows[rows["bucket"] >= 0]
-    found = [(r.ids[0], r.sizes[0], -1, r.marks) for r in early.itertuples()]
+    found = [(r.ids[0], r.texts[0], -1, r.marks) for r in early.itertuples()]
     if len(rest):
-        ids, sizes, counts = (np.concatenate(rest[c].to_list()).astype(np.int64) for c in ("ids", "sizes", "counts"))
+        ids, texts, counts = (np.concatenate(rest[c].to_list()).astype(np.int64) for c in ("ids", "texts", "counts"))
         sent = np.concatenate([
             np.unpackbits(np.frombuffer(r.sent, np.uint8), count=int(sum(r.counts))) for r in rest.itertuples()
         ]).astype(bool)
@@ -111,8 +111,8 @@ def _settle(rows: pd.DataFrame) -> pd.DataFrame:
         late[sent] = _later(np.frombuffer(b"".join(rest["hashes"]), np.uint64), np.repeat(ids, counts)[sent])
         ends = np.cumsum(counts)
         for i in np.flatnonzero(np.add.reduceat(late, ends - counts, dtype=np.int64)):
-            found.append((ids[i], sizes[i], int(rest["bucket"].iloc[0]), np.packbits(late[ends[i] - counts[i] : ends[i]]).tobytes()))
-    return pd.DataFrame(found, columns=["doc_id", "size", "bucket", "marks"])
+            found.append((ids[i], texts[i], int(rest["bucket"].iloc[0]), np.packbits(late[ends[i] - counts[i] : ends[i]]).tobytes()))
+    return pd.DataFrame(found, columns=["doc_id", "text_hash", "bucket", "marks"])
 
 
 def marked_windows(text: str, marks: list[tuple[int, bytes]], window: int, buckets: int) -> np.ndarray:
@@ -147,24 +147,24 @@ def cut_words(text: str, intervals: list[tuple[int, int]]) -> str:
     return "".join([*kept, text[at:]])
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` (doc_id, text, ...) with repeated passages cut, and columns n_words and n_removed.
+def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, counts: bool = True) -> DataFrame:
+    """``docs`` (doc_id, text, ...) with repeated passages cut and, with ``counts``, columns n_words and n_removed.
 
     A word goes if it lies in a window of ``window`` words whose sequence also
     starts in a document with a smaller doc_id; windows are judged on the input.
     Words lie between ASCII white space.  A NULL text stays NULL with 0 words.
     Rows without a doc_id stay whole and clear nothing.  Rows that repeat a
-    doc_id are told apart by the length of their text.
+    doc_id are told apart by a hash of their text.  Own columns named as the counts are replaced by them.
     """
-    size = F.length(F.coalesce("text", F.lit(""))).cast("long")
-    chars = docs.agg(F.sum(size)).first()[0] or 0
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    text_hash = F.hash("text")
     buckets = max(MIN_BUCKETS, math.ceil(chars / BUCKET_CHARS))
-    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", size.alias("size"))
+    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", text_hash.alias("text_hash"))
     hashes = texts.mapInPandas(
-        _deal(window, buckets), "to int, bucket int, hashes binary, sent binary, ids array<long>, sizes array<int>, counts array<int>, marks binary"
+        _deal(window, buckets), "to int, bucket int, hashes binary, sent binary, ids array<long>, texts array<int>, counts array<int>, marks binary"
     )
-    marks = hashes.groupBy("to").applyInPandas(_settle, "doc_id long, size long, bucket int, marks binary")
-    by_doc = marks.groupBy(F.col("doc_id").alias("_id"), F.col("size").alias("_size")).agg(
+    marks = hashes.groupBy("to").applyInPandas(_settle, "doc_id long, text_hash int, bucket int, marks binary")
+    by_doc = marks.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text")).agg(
         F.collect_set(F.struct("bucket", "marks")).alias("_marks")
     )
 
@@ -179,6 +179,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
             rows.append((text, words, sum(b - a for a, b in gone)))
         return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
-    joined = docs.join(by_doc, (docs["doc_id"] == F.col("_id")) & (size == F.col("_size")), "left")
+    joined = docs.join(by_doc, (docs["doc_id"] == F.col("_id")) & (text_hash == F.col("_text")), "left")
     cleaned = joined.withColumn("_cut", cut("text", "_marks"))
-    return cleaned.select(*[F.col("_cut.text").alias("text") if c == "text" else c for c in docs.columns], "_cut.n_words", "_cut.n_removed")
+    columns = [c for c in docs.columns if not counts or c not in ("n_words", "n_removed")]
+    return cleaned.select(
+        *[F.col("_cut.text").alias("text") if c == "text" else c for c in columns], *(["_cut.n_words", "_cut.n_removed"] if counts else [])
+    )

@@ -55,9 +55,9 @@ def swapped(words: set[str], terms: list[str]) -> set[str]:
 
 
 def _counts(words: set[str]) -> tuple[bytes, bytes]:
-    """The features of some words and how often each occurs, as packed 32-bit and 16-bit integers."""
+    """The features of some words and how often each occurs, as packed 32-bit integers."""
     at, n = np.unique(np.array([f for w in words for f in features(w)], np.int32), return_counts=True)
-    return at.tobytes(), np.minimum(n, 65535).astype(np.uint16).tobytes()
+    return at.tobytes(), n.astype(np.uint32).tobytes()
 
 
 @dataclass
@@ -112,7 +112,7 @@ def fit(
         out = np.zeros((len(rows_of), len(chosen) + 2), np.float32)
         for i, (a, n) in enumerate(rows_of):
             c = column[np.frombuffer(a, np.int32)]
-            out[i, c[c >= 0]] = np.frombuffer(n, np.uint16)[c >= 0]
+            out[i, c[c >= 0]] = np.frombuffer(n, np.uint32)[c >= 0]
         return out
 
     x = dense(texts)
