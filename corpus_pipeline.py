@@ -24,7 +24,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    cleaned = substrings.remove_repeated_passages(docs).drop("n_words", "n_removed")
+    cleaned = substrings.remove_repeated_passages(docs, counts=False)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
