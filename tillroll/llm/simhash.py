@@ -211,15 +211,19 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 3, parts: int = 3)
 
 
 def _grouped(docs: DataFrame, shingle: int, max_distance: int) -> DataFrame:
-    """(doc_id, text_hash, print, component, component_id) per row; ``component`` names the group by a fingerprint."""
+    """(doc_id, text_hash, print, first) per row; ``first`` is the smallest (doc_id, text_hash) of its group.
+
+    The smallest rows are found per fingerprint before groups meet, so a group with very many copies is no hot spot.
+    """
+    row = F.struct("doc_id", "text_hash")
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint(F.col("text"), shingle).alias("print")).checkpoint()
-    distinct = rows.groupBy("print").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    distinct = rows.groupBy("print").agg(F.min(F.when(F.col("doc_id").isNotNull(), row)).alias("first")).checkpoint()
     nodes = connected_components(fingerprint_links(distinct, max_distance))
     named = distinct.join(nodes, distinct["print"] == nodes["node"], "left").select(
-        "print", "first_id", F.coalesce("component", "print").alias("component")
+        "print", "first", F.coalesce("component", "print").alias("component")
     )
-    least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return rows.join(named.join(least, "component").select("print", "component", "component_id"), "print")
+    least = named.groupBy("component").agg(F.min("first").alias("first"))
+    return rows.join(named.drop("first").join(least, "component").drop("component"), "print")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int = 3) -> DataFrame:
@@ -231,7 +235,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int =
     stay; a NULL doc_id names no component.  Other columns are ignored.
     """
     return _grouped(docs, shingle, max_distance).select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id")
     )
 
 
@@ -242,9 +246,7 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_distance: int = 3)
     stay as they are.
     """
     groups = _grouped(docs, shingle, max_distance).where("doc_id IS NOT NULL")
-    first = groups.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
-    row = F.struct("doc_id", "text_hash")
-    extra = groups.join(first, "component").where(row != F.col("first")).select("doc_id", F.col("text_hash").alias("_text")).distinct()
+    extra = groups.where(F.struct("doc_id", "text_hash") != F.col("first")).select("doc_id", F.col("text_hash").alias("_text")).distinct()
     named = docs.where("doc_id IS NOT NULL").withColumn("_text", F.xxhash64("text"))
     once = Window.partitionBy("doc_id", "_text").orderBy("_text")
     kept = named.join(extra, ["doc_id", "_text"], "left_anti").withColumn("_copy", F.row_number().over(once)).where("_copy = 1")
