@@ -161,7 +161,7 @@ def test_salted_join_equals_plain_join(spark):
 
     m = lazy_marts(spark, data_dir("odd"))
     fct, dim = m["fct_orders"].cache(), m["dim_customers"].cache()
-    hot = find_hot_keys(fct, "customer_id", share=0.01, sample=0.5)
+    hot = find_hot_keys(fct, "customer_id", share=0.01)
     assert 1 <= len(hot) <= 100
     plain = reports.orders_with_customers(fct, dim)
     salted = reports.orders_with_customers(fct, dim, hot)
@@ -185,3 +185,17 @@ def test_salted_join_edges(spark):
         got = normalized(salted_join(big, small, "k", ["Z", "A"], salts=8, how=how).collect())
         assert got == normalized(big.join(small, "k", how).collect())
     assert find_hot_keys(spark.createDataFrame([], "k string"), "k") == []
+
+
+def test_every_hot_key_is_found(spark):
+    from tillroll.operators.joins import find_hot_keys
+
+    # Shares of 1/3, 1/50 and 1/200 among keys that appear once each, in a large table and in a small one.
+    for rows in (300_000, 600):
+        keys = spark.range(0, rows, 1, 7).selectExpr(
+            "CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 50 = 1 THEN 'fiftieth' WHEN id % 200 = 2 THEN 'rare' ELSE 'once ' || id END AS k"
+        )
+        with_nulls = keys.union(spark.range(rows).selectExpr("CAST(NULL AS STRING)"))
+        counts = {r["k"]: r["count"] for r in keys.groupBy("k").count().where("count > 1").collect()}
+        assert set(find_hot_keys(with_nulls, "k")) == {k for k, n in counts.items() if n >= 0.01 * rows} == {"third", "fiftieth"}
+    assert find_hot_keys(spark.createDataFrame([(None,)], "k string"), "k") == []

@@ -5,31 +5,32 @@ places a third of all orders makes one task do a third of the join.  The
 salted join spreads the rows of known hot keys over ``salts`` tasks and
 copies only the matching rows of the other side to each of them; every
 other key joins as usual.  The result is exactly that of the plain join for
-any choice of hot keys, so finding them may be approximate.
+any choice of hot keys, so a key just below the threshold may count as hot.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
 
 
-def find_hot_keys(
-    df: DataFrame, key: str, share: float = 0.01, sample: float = 0.01, seed: int = 7
-) -> list:
-    """Keys holding at least ``share`` of the rows, estimated from a sample.
+def find_hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
+    """Every key that holds at least ``share`` of the rows with a key.
 
-    At most ``1 / share`` keys can qualify, so the list is small whatever
-    the size of ``df``.  Only the key column is read.
+    One pass over the key column fills a frequent-items sketch of fixed size
+    in each task.  The sketch never counts a frequent key too low, and too high by
+    less than a twentieth of the threshold, so no hot key is missed and
+    only about ``1 / share`` keys reach the driver whatever the size of ``df``.
     """
-    sampled = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample, seed=seed)
-    counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    if total == 0:
-        return []
-    return [r[key] for r in counts.where(F.col("n") >= F.lit(share * total)).collect()]
+    tracked = min(math.ceil(100 / share), 1_000_000)
+    found = df.where(F.col(key).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{key}`, {math.ceil(2 / share)}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n")
+    ).first()
+    return [item["item"] for item in found["top"] if item["count"] >= share * found["n"]]
 
 
 def salted_join(

@@ -144,11 +144,11 @@ def revenue_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orders_with_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order facts of known customers with the customer's attributes.
 
-    Customers holding at least 1% of the orders are found from a sample and
-    their orders are salted across tasks.
+    Customers holding at least 1% of the orders are found in one pass over the
+    orders' customer ids, and their orders are salted across tasks.
     """
     m = lazy_marts(spark, tables_dir)
-    hot = find_hot_keys(m["fct_orders"], "customer_id")
+    hot = find_hot_keys(staged_models(spark, tables_dir)["stg_orders"], "customer_id")
     return reports.orders_with_customers(m["fct_orders"], m["dim_customers"], hot)
 
 
