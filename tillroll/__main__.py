@@ -9,22 +9,26 @@
                              [--interval "1 minute"]
     python -m tillroll compact  --warehouse DIR
     python -m tillroll publish  --file PATH --topic PATH
+    python -m tillroll close    --topic PATH --root DIR [--through 2026-01-31]
     python -m tillroll report   --warehouse DIR
 
 ``--extracts`` is a folder of Parquet extracts (shop_customers, shop_orders,
 order_items); ``--raw`` a folder of customers.csv, orders.csv and
 order_items.csv.  ``land`` stops once it has caught up; with ``--interval`` it
 goes on until it is stopped.  ``publish`` sends a JSON-lines file of order events
-to a stored topic.  Results are printed as rows.
+to a stored topic.  ``close`` brings the daily revenue stored under ``--root`` up to
+date, through the day before the current UTC day unless told otherwise.  Results are printed as rows.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 
 from pyspark.sql import SparkSession
 
 from tillroll.jobs import batch
+from tillroll.jobs.close import close_revenue
 from tillroll.jobs.pipeline import run_pipeline
 from tillroll.jobs.publish import publish_event_file
 from tillroll.jobs.reports import warehouse_reports
@@ -37,10 +41,11 @@ from tillroll.streaming.subscribe import subscribe_events
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tillroll")
-    parser.add_argument("job", choices=["flow", "stage", "load", "build", "pipeline", "land", "compact", "publish", "report"])
+    parser.add_argument("job", choices=["flow", "stage", "load", "build", "pipeline", "land", "compact", "publish", "close", "report"])
     for flag in ("extracts", "raw", "lake", "store", "warehouse", "root", "topic", "checkpoint", "kafka", "interval", "file"):
         parser.add_argument(f"--{flag}")
     parser.add_argument("--orders", type=int, default=2_000)
+    parser.add_argument("--through", type=dt.date.fromisoformat)
     parser.add_argument("--starting", default="earliest", choices=["earliest", "latest"])
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tillroll-{args.job}").getOrCreate()
@@ -63,6 +68,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "publish":
         publish_event_file(spark, args.file, args.topic)
         result = read_topic(spark, args.topic).groupBy("topic_partition").count()
+    elif args.job == "close":
+        yesterday = dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)
+        result = close_revenue(spark, read_topic(spark, args.topic), args.root, args.through or yesterday)
     elif args.job == "compact":
         target = landing.LandingTarget()
         landing.create_landing_tables(spark, target, args.warehouse)

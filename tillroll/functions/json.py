@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, MapType, StringType, StructField, StructType
 
 # A string where a number is expected is not a number; NaN, Infinity and
 # single quotes make a value malformed.
@@ -35,3 +35,32 @@ def json_objects(text: Column, schema: StructType) -> Column:
 def is_json_object(text: Column) -> Column:
     """True when the text is exactly one JSON object, blanks aside."""
     return json_objects(text, StructType([])).isNotNull()
+
+
+# A whole string literal; possessive, so that long ones need no deep recursion.
+_STRING_LITERAL = r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+_IS_STRING = "s"
+
+
+def json_fields(text: Column) -> Column:
+    """The distinct (field, json_type) pairs of the text's one JSON object; NULL unless it is exactly one.
+
+    ``json_type`` is string, number, boolean, object, array or null.  A name that
+    the object repeats has one pair per type.  Every string is marked by a letter before
+    parsing, because Spark gives the number 5 and the string "5" as the same text.
+    """
+    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_IS_STRING}$1"')
+    mark = F.xxhash64(text).cast("string")
+    pair = F.concat(F.lit("["), marked, F.lit(f',{{"{_MARK}":'), mark, F.lit("}]"))
+    parsed = F.from_json(pair, ArrayType(MapType(StringType(), StringType())), JSON_OPTIONS)
+    whole = F.filter(F.array(parsed), lambda p: (F.size(p) == 2) & (F.get(p, F.lit(1))[_MARK] == mark) & F.get(p, F.lit(0)).isNotNull())
+
+    def field(entry: Column) -> Column:
+        first = F.left(entry["value"], F.lit(1))
+        json_type = (
+            F.when(first.isNull(), "null").when(first == _IS_STRING, "string").when(first.isin("t", "f"), "boolean")
+            .when(first == "{", "object").when(first == "[", "array").otherwise("number")
+        )
+        return F.struct(F.substring(entry["key"], 2, 2**31 - 1).alias("field"), json_type.alias("json_type"))
+
+    return F.array_distinct(F.transform(F.map_entries(F.get(F.get(whole, F.lit(0)), F.lit(0))), field))

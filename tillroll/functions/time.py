@@ -6,6 +6,8 @@ the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -81,6 +83,16 @@ def start_of_utc_day(c: Column) -> Column:
     return F.timestamp_micros(us - F.pmod(us, F.lit(MICROS_PER_DAY)))
 
 
+def day_start(day: dt.date) -> Column:
+    """The instant at which a UTC day starts, whatever the time zone of session and process."""
+    return F.timestamp_micros(F.lit((day - dt.date(1970, 1, 1)).days * MICROS_PER_DAY))
+
+
+def utc_date(c: Column) -> Column:
+    """The instant's UTC day as a date."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
 def start_of_utc_hour(c: Column) -> Column:
     """The start of the instant's UTC hour, whatever the session time zone."""
     us = F.unix_micros(c)

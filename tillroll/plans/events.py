@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.time import format_iso_timestamp as iso_text
-from tillroll.operators import analysis, events, reports
+from tillroll.functions.time import utc_date
+from tillroll.jobs.close import close_revenue
+from tillroll.operators import analysis, audit, events, reports
 from tillroll.operators.cleaning import clean_orders
 from tillroll.operators.staging import stg_orders
 from tillroll.schemas import EVENT_WIRE
@@ -20,7 +22,7 @@ from tillroll.session import run_dir, warehouse_dir
 from tillroll.sources.jsonl import read_jsonl, write_jsonl
 from tillroll.sources.tables import read_extracts, read_table, table_path
 from tillroll.sources.topic import publish_messages, read_topic
-from tillroll.streaming import counts, landing
+from tillroll.streaming import counts, landing, shipments
 from tillroll.streaming.replay import replay_log
 from tillroll.streaming.subscribe import subscribe_events as subscribe
 
@@ -164,6 +166,32 @@ def live_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _running_result(counts.payments_session(spark), tables_dir, work, counts.hourly_revenue_stream)
 
 
+def alert_overdue_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid orders whose shipment wasn't reported in time, followed by a stream over the log."""
+    work = run_dir(spark, "alert_overdue_shipments")
+    messages = subscribe(spark, table_path(tables_dir, LOG), "earliest", f"{work}/checkpoint")
+    shipments.watch_shipments(messages, f"{work}/arrivals", f"{work}/checkpoint").awaitTermination()
+    return shipments.overdue_shipments(spark, f"{work}/arrivals")
+
+
+def audit_event_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields and value types that the log's messages carry."""
+    return audit.audit_event_fields(read_table(spark, tables_dir, LOG))
+
+
+def nightly_revenue_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each day's close changed in the stored daily revenue.
+
+    The first half of the days is closed at once and the second half after it, as
+    when a job catches up after an outage.
+    """
+    log, root = read_table(spark, tables_dir, LOG), run_dir(spark, "nightly_revenue_close")
+    first, last = log.agg(utc_date(F.min("broker_ts")), utc_date(F.max("broker_ts"))).first()
+    if first is not None:
+        close_revenue(spark, log, root, through=first + (last - first) / 2)
+    return close_revenue(spark, log, root)
+
+
 def reconcile_orders_with_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders that only the extract or only the events know, or whose amounts differ."""
     orders = stg_orders(clean_orders(read_extracts(spark, tables_dir, ("orders",))["orders"]))

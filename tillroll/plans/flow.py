@@ -7,14 +7,20 @@ folder and are updated in place.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs import batch
+from tillroll.jobs.pseudonyms import pseudonymise
+from tillroll.operators.cleaning import clean_customers, clean_orders
+from tillroll.plans.events import LOG, land_topic
 from tillroll.schemas import STAGED
 from tillroll.session import run_dir, warehouse_dir
 from tillroll.sources.lake import publish_copies, row_counts
 from tillroll.sources.parquet import read_parquet
-from tillroll.sources.tables import read_extracts
+from tillroll.sources.tables import read_extracts, table_path
+from tillroll.streaming.landing import landed_events
 
 
 def _roots(spark: SparkSession, label: str) -> tuple[str, str]:
@@ -67,3 +73,18 @@ def run_batch_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake, store = _roots(spark, "run_batch_flow")
     warehouse = batch.Warehouse(warehouse_dir(spark))
     return batch.run_batch_flow(spark, read_extracts(spark, tables_dir), lake, warehouse, store)
+
+
+def pseudonymise_shop_data(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """The orders of a copy of customers, orders and landed events without ids and emails of customers.
+
+    Without a ``secret`` each copy gets a random one, so its pseudonyms match no other copy.
+    """
+    raw = read_extracts(spark, tables_dir, ("customers", "orders"))
+    landed = land_topic(spark, table_path(tables_dir, LOG), "pseudonymised_events", "pseudonymised_events")
+    tables = {
+        "customers": clean_customers(raw["customers"]), "orders": clean_orders(raw["orders"]),
+        "events": landed_events(spark, landed),
+    }
+    paths = pseudonymise(tables, secret or secrets.token_hex(32), run_dir(spark, "pseudonymised"))
+    return spark.read.parquet(paths["orders"])

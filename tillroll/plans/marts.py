@@ -9,13 +9,17 @@ scans to the result in one piece.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.jobs.batch import Warehouse, create_staging_views, load_raw_tables, stage_raw_extracts
 from tillroll.jobs import repair
 from tillroll.operators import analysis, marts, quality, reports, staging
+from tillroll.operators.accounts import link_accounts
 from tillroll.operators.audit import audit_extracts
+from tillroll.operators.forecast import forecast_demand
 from tillroll.operators.joins import find_hot_keys
 from tillroll.operators.cleaning import clean_customers, clean_order_items, clean_orders
 from tillroll.session import run_dir, warehouse_dir
@@ -221,3 +225,15 @@ def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers who order again, per month of first order and month since."""
     orders = clean_orders(read_extracts(spark, tables_dir, ("orders",))["orders"])
     return analysis.customer_retention(staging.stg_orders(orders))
+
+
+def link_customer_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The account of each customer id, linked by shared email addresses."""
+    return link_accounts(clean_customers(read_extracts(spark, tables_dir, ("customers",))["customers"]))
+
+
+def forecast_product_demand(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2026, 6, 1)) -> DataFrame:
+    """Expected units per product in each of the four weeks from ``start`` on."""
+    raw = read_extracts(spark, tables_dir, ("orders", "order_items"))
+    orders = staging.stg_orders(clean_orders(raw["orders"]))
+    return forecast_demand(read_table(spark, tables_dir, "products"), orders, clean_order_items(raw["order_items"]), start)
