@@ -11,6 +11,7 @@ pieces, numbered within their length, in parallel.
 from __future__ import annotations
 
 import re
+import string
 import struct
 import zlib
 from collections.abc import Callable
@@ -29,6 +30,8 @@ REMEMBERED = 1_000_000
 
 # White space that a split at single spaces would cut in two.
 _WIDE_GAP = re.compile(r"\s (?:\s|\Z)")
+# Runs of these after a word are a unit of their own; an apostrophe may begin a contraction.
+_MARKS = string.punctuation.replace("'", "")
 _encoders: dict[str, Callable[[str], bytes]] = {}
 
 
@@ -43,7 +46,8 @@ class _WordIds(dict):
     """Token ids of words, little-endian unsigned 32-bit, looked up once each.
 
     Such a tokenizer takes a run of letters, with the space before it, as one
-    unit; anything else goes through its whole encoder.
+    unit, the marks that follow as another, and a single line break between words
+    as a third; anything else goes through its whole encoder.
     """
 
     def __init__(self, tokenizer):
@@ -57,11 +61,16 @@ class _WordIds(dict):
         if len(self) >= REMEMBERED:
             self.clear()
         bare = word[1:] if word[:1] == " " else word
+        stem = bare.rstrip(_MARKS)
+        before, line_break, after = word.partition("\n")
         if bare.isalpha():
             tokens = self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
             found = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
-        elif bare[-1:] in (".", ",") and bare[:-1].isalpha():
-            found = self[word[:-1]] + self[word[-1]]
+        elif stem.isalpha():
+            marks = len(bare) - len(stem)
+            found = self[word[:-marks]] + self[word[-marks:]]
+        elif line_break and before and after and not before[-1].isspace() and not after[0].isspace():
+            found = self[before] + self[line_break] + self[after]
         else:
             found = self.encode(word)
         self[word] = found
@@ -83,10 +92,9 @@ def text_encoder(path: str) -> Callable[[str], bytes]:
     known = _WordIds(tokenizer)
 
     def encode(text: str) -> bytes:
-        if _WIDE_GAP.search(text) or any(s in text for s in specials):
+        if "\0" in text or _WIDE_GAP.search(text) or any(s in text for s in specials):
             return known.encode(text)
-        first, *rest = text.split(" ")
-        return known[first] + b"".join([known[" " + w] for w in rest])
+        return b"".join(map(known.__getitem__, text.replace(" ", "\0 ").split("\0")))  # each word keeps its space
 
     return _encoders.setdefault(path, encode)
 
