@@ -164,6 +164,19 @@ def test_replay_bounds_batches_and_keeps_offset_order(spark, topic, per_trigger)
         by_partition[r.topic_partition] = r.batch_id
 
 
+@pytest.mark.parametrize("streams", [1, 3])
+def test_each_replayed_batch_reads_only_its_own_messages(spark, streams):
+    work = run_dir(spark, "test-replay-portions")
+    out = replay_log(spark, uneven_topic(spark), 5, work, streams).collect()
+    by_batch = {}
+    for r in out:
+        by_batch.setdefault(r.batch_id, set()).add((r.topic_partition, r.msg_offset))
+    stored = spark.read.parquet(f"{work}/portions").collect()
+    assert len(by_batch) > 3 and len(stored) == len(out)
+    for batch_id, messages in by_batch.items():
+        assert messages == {(r.topic_partition, r.msg_offset) for r in stored if r.portion == batch_id}
+
+
 def test_streaming_counts_equal_batch_counts(spark, landed):
     topic, _, _, rows = landed
     work = run_dir(spark, "test-counts")
