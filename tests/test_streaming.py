@@ -177,6 +177,21 @@ def test_each_replayed_batch_reads_only_its_own_messages(spark, streams):
         assert messages == {(r.topic_partition, r.msg_offset) for r in stored if r.portion == batch_id}
 
 
+def test_a_file_of_one_row_group_is_landed_by_many_tasks(spark):
+    work = run_dir(spark, "test-one-row-group")
+    read_topic(spark, table_path(data_dir("sf0.001"), LOG)).coalesce(1).write.parquet(f"{work}/topic")
+    settings = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        assert read_topic(spark, f"{work}/topic").rdd.getNumPartitions() >= 8
+        target = land_topic(spark, f"{work}/topic", "test-one-row-group", "one_row_group")
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert landing.landed_events(spark, target).select(F.input_file_name()).distinct().count() >= 4
+
+
 def test_streaming_counts_equal_batch_counts(spark, landed):
     topic, _, _, rows = landed
     work = run_dir(spark, "test-counts")

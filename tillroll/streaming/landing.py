@@ -109,7 +109,7 @@ def write_batch(batch: DataFrame, batch_id: int, target: LandingTarget, merged:
     """
     session = batch.sparkSession  # of this stream alone
     session.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    batch = spread(batch, "topic_partition", "msg_offset")
+    batch = spread(batch, "topic_partition", "msg_offset", always=True)
     conformed = conform_events(decode_events(batch, keep=("msg_value",)), keep=("msg_value",))
     conformed = conformed.persist(StorageLevel.MEMORY_AND_DISK)
     tag = uuid.uuid4().hex
