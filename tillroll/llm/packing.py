@@ -53,6 +53,7 @@ class _WordIds(dict):
     def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer, self.model, self.letters = tokenizer, tokenizer.model, _byte_letters()
+        self.space = self.letters[ord(" ")]
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -61,18 +62,19 @@ class _WordIds(dict):
         if len(self) >= REMEMBERED:
             self.clear()
         bare = word[1:] if word[:1] == " " else word
-        stem = bare.rstrip(_MARKS)
-        before, line_break, after = word.partition("\n")
         if bare.isalpha():
-            tokens = self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
+            plain = word.isascii()  # only its space is written differently
+            tokens = self.model.tokenize(word.replace(" ", self.space) if plain else word.encode().decode("latin-1").translate(self.letters))
             found = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
-        elif stem.isalpha():
+        elif (stem := bare.rstrip(_MARKS)).isalpha():
             marks = len(bare) - len(stem)
             found = self[word[:-marks]] + self[word[-marks:]]
-        elif line_break and before and after and not before[-1].isspace() and not after[0].isspace():
-            found = self[before] + self[line_break] + self[after]
         else:
-            found = self.encode(word)
+            before, line_break, after = word.partition("\n")
+            if line_break and before and after and not before[-1].isspace() and not after[0].isspace():
+                found = self[before] + self[line_break] + self[after]
+            else:
+                found = self.encode(word)
         self[word] = found
         return found
 
