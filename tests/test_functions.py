@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -103,6 +104,26 @@ def test_iso_instants_whatever_the_session_zone(spark):
     assert got == want
 
 
+def test_texts_cast_directly_and_rewritten_ones_give_the_same_instants(spark):
+    clocks = ["T23:59:59", " 12:30:00.1234567", "T01:02:03.000001", "T24:00:00", "T12:60:00", "T12:00:60"]
+    zones = ["Z", "+05:30", "-17:59", "+18:00", "-18:01", "+23:59", "+24:00", "+05:60"]
+    texts = [f"{day}{clock}{zone}" for day in ("2024-02-29", "2023-02-29", "1969-12-31") for clock in clocks for zone in zones]
+
+    def instant(text):
+        day, clock, zone = text[:10], text[11:], re.search("Z$|[+-]..:..$", text)[0]
+        try:
+            start = dt.datetime.fromisoformat(f"{day}T{clock.removesuffix(zone)[:15]}")
+        except ValueError:
+            return None
+        hours, minutes = (0, 0) if zone == "Z" else (int(zone[1:3]), int(zone[4:]))
+        if clock.startswith("24") or hours > 23 or minutes > 59:
+            return None
+        shift = dt.timedelta(hours=hours, minutes=minutes) * (-1 if zone[0] == "-" else 1)
+        return (start - shift - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+
+    assert apply(spark, lambda c: F.unix_micros(coerce_timestamp(c)), texts) == [instant(text) for text in texts]
+
+
 NUMERALS = [
     ("30.00", 30.0), ("1.005", 1.005), ("1e3", 1000.0), (" 12.50 ", 12.5), ("-0.0", -0.0), (".5", 0.5),
     ("5.", 5.0), ("+2", 2.0), ("abc", None), ("1,234.50", None), ("12.5.1", None), ("NaN", None),

@@ -192,6 +192,17 @@ def test_a_file_of_one_row_group_is_landed_by_many_tasks(spark):
     assert landing.landed_events(spark, target).select(F.input_file_name()).distinct().count() >= 4
 
 
+def test_only_violating_events_keep_their_message(spark):
+    log = read_topic(spark, table_path(data_dir("sf0.001"), LOG))
+    rows = landing.conform_messages(log).groupBy(F.col("violation").isNull().alias("lands")).agg(
+        F.count("*").alias("events"), F.count("msg_value").alias("messages")
+    ).collect()
+    kept = {row.lands: (row.events, row.messages) for row in rows}
+    stored = log.join(landing.conform_messages(log).where("violation IS NOT NULL").select("topic_partition", "msg_offset"), ["topic_partition", "msg_offset"])
+    assert kept[True][0] > 0 and kept[True][1] == 0
+    assert kept[False] == (stored.count(), stored.where("msg_value IS NOT NULL").count())
+
+
 def test_streaming_counts_equal_batch_counts(spark, landed):
     topic, _, _, rows = landed
     work = run_dir(spark, "test-counts")

@@ -29,6 +29,11 @@ ISO_INSTANT_PATTERN = (
 # The clock part after the date, and a trailing zone designator.
 _CLOCK_PATTERN = r"^.{10}[T ]([0-9:.]+)"
 _ZONE_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+# A whole date and clock with a zone that Spark's cast takes as it is (offsets under 18 hours).
+_FULL_INSTANT_PATTERN = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
+    r"(?:Z|[+-](?:0[0-9]|1[0-7]):[0-5][0-9])$"
+)
 
 
 def coerce_timestamp(c: Column) -> Column:
@@ -40,11 +45,16 @@ def coerce_timestamp(c: Column) -> Column:
     UTC; offsets convert to UTC; fractions beyond microseconds are cut off.
     Never raises.
 
-    The date and clock are rewritten as full UTC wall-clock text, which
-    Spark's cast validates against the calendar; the offset is then applied
-    as exact arithmetic.
+    Text with date, clock and zone, as most events have it, is cast directly.
+    In other text, the date and clock are rewritten as full UTC wall-clock text,
+    which Spark's cast validates against the calendar; the offset is then
+    applied as exact arithmetic.
     """
     text = strip_text(c)
+    return F.when(text.rlike(_FULL_INSTANT_PATTERN), text.try_cast("timestamp")).otherwise(_rewritten_instant(text))
+
+
+def _rewritten_instant(text: Column) -> Column:
     clock = F.regexp_extract(text, _CLOCK_PATTERN, 1)
     full_clock = (
         F.when(clock == "", F.lit("00:00:00"))

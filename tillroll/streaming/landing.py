@@ -102,6 +102,12 @@ def merged_through(spark: SparkSession, target: LandingTarget) -> int:
     return -min([0, *landed_partitions(spark, target)]) - 1
 
 
+def conform_messages(messages: DataFrame) -> DataFrame:
+    """Conformed events; only those with a violation keep their message, so the others take far less memory."""
+    conformed = conform_events(decode_events(messages, keep=("msg_value",)), keep=("msg_value",))
+    return conformed.withColumn("msg_value", F.when(F.col("violation").isNotNull(), F.col("msg_value")))
+
+
 def write_batch(batch: DataFrame, batch_id: int, target: LandingTarget, merged: int = -1) -> int:
     """Land one micro-batch; returns the number of messages it read.
 
@@ -110,8 +116,7 @@ def write_batch(batch: DataFrame, batch_id: int, target: LandingTarget, merged:
     session = batch.sparkSession  # of this stream alone
     session.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     batch = spread(batch, "topic_partition", "msg_offset", always=True)
-    conformed = conform_events(decode_events(batch, keep=("msg_value",)), keep=("msg_value",))
-    conformed = conformed.persist(StorageLevel.MEMORY_AND_DISK)
+    conformed = conform_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
     tag = uuid.uuid4().hex
     try:
         observation = Observation(f"landing_{tag}")
